@@ -1,0 +1,47 @@
+"""Batch upsert of sale records into a latest-records table keyed by parcel.
+
+Merging is copy-on-write: the merged table is the latest records per parcel over the
+stored table and the new batch (newer dates replace, equal dates add, older dates and
+repeated ids change nothing), written as a new version folder. The previous version is
+left intact, so a failed merge never damages the table and a retried one starts over.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelscope.operators.joins import latest_per_key
+from parcelscope.sources import tables as T
+
+RECORD_COLUMNS = ["id", "parcelid", "transactiondate", "logerror"]
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    return latest_per_key(records.select(*RECORD_COLUMNS), "parcelid", "transactiondate", record_id="id").select(
+        *RECORD_COLUMNS
+    )
+
+
+def write_latest_table(records: DataFrame, path: str) -> str:
+    """Build the latest-records table from ``records`` and write it to ``path``."""
+    latest_records(records).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(T.PREDICTIONS_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+
+
+def merge_into_latest(spark: SparkSession, table_path: str, batch: DataFrame, out_path: str) -> str:
+    """Merge ``batch`` into the table at ``table_path``; write the result to ``out_path``.
+
+    Only the batch's own latest records per parcel can change the table, so the batch is
+    reduced first; both sides are then resolved together by parcel in one shuffle.
+    """
+    current = read_table(spark, table_path)
+    incoming = latest_records(
+        batch.where(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
+    )
+    latest_records(current.unionByName(incoming)).write.mode("errorifexists").parquet(out_path)
+    return out_path
