@@ -106,6 +106,8 @@ def with_range_bucket(
         probs = [i / buckets for i in range(1, buckets)]
         row = df.agg(F.percentile_approx(x, probs, max(accuracy, 4 * buckets)).alias("q")).first()
         bounds = sorted({float(v) for v in (row["q"] or [])})
+    if not bounds:
+        return df.withColumn(name, F.lit(0.0))
     splits = [float("-inf"), *bounds, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_rb_in", outputCol=name, handleInvalid="keep")
     c = F.col(column).cast("double")
