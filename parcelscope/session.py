@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         value = join_path(spark.conf.get("spark.sql.warehouse.dir"), "_parcelscope_work")
     return value.rstrip("/")

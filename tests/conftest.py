@@ -31,7 +31,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
