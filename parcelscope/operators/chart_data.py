@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import clean_float
-from parcelscope.operators.profile import exact_quantiles
+from parcelscope.operators.profile import _join_on_keys, quantile_table
 
 
 def histogram_bins(n: int, lo: float, hi: float, iqr: float | None) -> int:
@@ -38,13 +38,13 @@ def histogram(df: DataFrame, column: str, hue: str | None = None, bins: int | No
     the counting is one grouped aggregate.
     """
     x = clean_float(df, column).cast("double")
-    q = exact_quantiles(x, (0.25, 0.75))
-    stats = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), q.alias("q")).first()
+    stats = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    quart = quantile_table(df, [], column, (0.25, 0.75)).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     group_cols = [hue] if hue else []
     if not n:
         return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, n bigint")
-    iqr = stats["q"][1] - stats["q"][0]
+    iqr = quart["_q"][1] - quart["_q"][0]
     b = bins or histogram_bins(n, lo, hi, iqr)
     step = (hi - lo) / b
     lo_l, step_l = F.lit(float(lo)), F.lit(float(step))
@@ -88,10 +88,9 @@ def box_summary_by_group(df: DataFrame, column: str, group: str | None = None, k
     x = clean_float(df, column).cast("double")
     src = df.where(F.col(group).isNotNull()) if group else df
     keys = [group] if group else []
-    q = exact_quantiles(x, (0.25, 0.5, 0.75))
-    quart = src.groupBy(*keys).agg(F.count(x).alias("n"), q.alias("_q")).select(
+    quart = quantile_table(src, keys, column, (0.25, 0.5, 0.75)).select(
         *keys,
-        "n",
+        F.col("_n").alias("n"),
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
@@ -183,10 +182,11 @@ def category_measure_summary(df: DataFrame, category: str, measures: Sequence[st
         category, f"stack({len(measures)}, {stack}) as (measure, value)"
     )
     v = F.nanvl(F.col("value"), F.lit(None).cast("double"))
-    q = exact_quantiles(v, (0.25, 0.5, 0.75))
-    agg = long.groupBy(category, "measure").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"), q.alias("_q")
+    moments = long.groupBy(category, "measure").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd")
     )
+    q = quantile_table(long, [category, "measure"], "value", (0.25, 0.5, 0.75))
+    agg = _join_on_keys(moments, q.drop("_n"), [category, "measure"], "left")
     half = F.lit(z) * F.col("sd") / F.sqrt(F.col("n").cast("double"))
     return agg.select(
         category,

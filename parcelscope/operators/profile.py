@@ -31,6 +31,149 @@ def approx_quantiles(x: Column, probs: Sequence[float] = QUARTILES, accuracy: in
     return F.percentile_approx(x, [float(p) for p in probs], accuracy)
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (a null group is a group); with no
+    keys, ``right`` is a single row and is attached to every left row."""
+    if not keys:
+        return left.join(right, how=how, on=F.lit(True))
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, on=cond, how=how).drop(*[f"_rk_{k}" for k in keys])
+
+
+def grouped_exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float] = QUARTILES,
+    accuracy: int = 100000,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys`` without holding a group in one task.
+
+    Result: ``keys``, ``_n`` (non-missing values) and ``_q`` (quantiles in ``probs`` order,
+    interpolating linearly at 0-based position p·(n − 1); null for an empty group).
+
+    1. One aggregate per group: the count and, from a mergeable sketch whose rank error is
+       at most n/``accuracy``, values just below and above each target rank.
+    2. One aggregate counts the values below each lower bracket; only values inside a
+       bracket (about 6n/``accuracy`` per target) are kept as candidates.
+    3. A window over the candidates ranks them; the two values around each target are
+       interpolated. A group whose bracket missed its target (the sketch's bound makes
+       this impossible, but it is checked) is recomputed with Spark's ``percentile``.
+    """
+    keys = list(keys)
+    probs = [float(p) for p in probs]
+    margin = 3.0 / accuracy
+    x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+    projected = df.select(*keys, x.alias("_x"))
+    base = projected.where(F.col("_x").isNotNull())
+    bracket_probs = []
+    for p in probs:
+        bracket_probs += [max(0.0, p - margin), min(1.0, p + margin)]
+    stats = projected.groupBy(*keys).agg(
+        F.count("_x").alias("_n"),
+        F.percentile_approx("_x", bracket_probs, accuracy).alias("_b"),
+    )
+    # One row per group: targets, brackets and interpolation weights.
+    targets = stats.select(
+        *keys,
+        "_n",
+        *[
+            F.struct(
+                F.lit(i).alias("i"),
+                F.floor(F.lit(p) * (F.col("_n") - 1)).cast("long").alias("klo"),
+                F.ceil(F.lit(p) * (F.col("_n") - 1)).cast("long").alias("khi"),
+                (F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias("frac"),
+                F.col("_b")[2 * i].alias("lo"),
+                F.col("_b")[2 * i + 1].alias("hi"),
+            ).alias(f"_t{i}")
+            for i, p in enumerate(probs)
+        ],
+    )
+    joined = _join_on_keys(base, targets, keys, "inner")
+    below = joined.groupBy(*keys).agg(
+        *[F.count_if(F.col("_x") < F.col(f"_t{i}.lo")).alias(f"_below{i}") for i in range(len(probs))]
+    )
+    cands = joined.select(
+        *keys,
+        "_x",
+        F.explode(
+            F.filter(
+                F.array(*[F.col(f"_t{i}") for i in range(len(probs))]),
+                lambda t: (F.col("_x") >= t["lo"]) & (F.col("_x") <= t["hi"]),
+            )
+        ).alias("_t"),
+    )
+    within = Window.partitionBy(*keys, F.col("_t.i")).orderBy("_x")
+    ranked = cands.withColumn("_rn", F.row_number().over(within))
+    ranked = _join_on_keys(ranked, below, keys, "inner")
+    below_i = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_t.i") + 1)
+    pos = below_i + F.col("_rn") - 1
+    picked = ranked.groupBy(*keys, F.col("_t.i").alias("i")).agg(
+        F.max(F.when(pos == F.col("_t.klo"), F.col("_x"))).alias("_vlo"),
+        F.max(F.when(pos == F.col("_t.khi"), F.col("_x"))).alias("_vhi"),
+        F.first("_t.frac").alias("_frac"),
+    )
+    per_target = picked.select(
+        *keys, "i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_qv")
+    )
+    assembled = per_target.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("i", "_qv"))).alias("_qs"),
+        F.count_if(F.col("_qv").isNull()).alias("_missed"),
+    )
+    result = _join_on_keys(stats.select(*keys, "_n"), assembled, keys, "left")
+    complete = (F.size("_qs") == len(probs)) & (F.col("_missed") == 0)
+    out = result.select(
+        *keys,
+        "_n",
+        F.when(complete, F.transform("_qs", lambda s: s["_qv"])).alias("_q"),
+        complete.alias("_ok"),
+    )
+    return _recompute_misses(out, base, keys, probs)
+
+
+def _recompute_misses(out: DataFrame, base: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Groups with values whose bracketed search came back incomplete get Spark's exact
+    ``percentile``; groups with no values keep a null result."""
+    good = out.where(F.col("_ok") | (F.col("_n") == 0)).drop("_ok")
+    bad_keys = out.where(~F.col("_ok") & (F.col("_n") > 0)).select(*keys, "_n")
+    redo_src = _join_on_keys(base, bad_keys.select(*keys, F.lit(1).alias("_redo")), keys, "left_semi")
+    redo = redo_src.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), exact_quantiles(F.col("_x"), probs).alias("_q")
+    ).where(F.col("_n") > 0)
+    return good.unionByName(redo)
+
+
+# Inputs with at most this many rows take the one-pass exact ``percentile``: no group of
+# them can hold more, so a task never keeps more distinct values than this.
+MAX_GROUP_ROWS = 2_000_000
+
+
+def fits_one_task(df: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> bool:
+    """True when ``df`` has at most ``max_group_rows`` rows (one count; on a Parquet scan
+    Spark answers it from file footers)."""
+    return df.count() <= max_group_rows
+
+
+def quantile_table(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float] = QUARTILES,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """``keys``, ``_n`` and exact quantiles ``_q`` per group, choosing the one-pass
+    aggregate for small inputs and the bracketed search otherwise."""
+    keys = list(keys)
+    if fits_one_task(df, max_group_rows):
+        x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+        return df.groupBy(*keys).agg(F.count(x).alias("_n"), exact_quantiles(x, probs).alias("_q"))
+    return grouped_exact_quantiles(df, keys, value, probs)
+
+
 def summary_aggs(x: Column) -> list[Column]:
     """count, mean, sample std (null below 2 values), min, exact quartiles, max."""
     q = exact_quantiles(x)
@@ -56,10 +199,15 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per numeric column: ``column_name`` and the summary statistics.
 
-    All columns are summarised in one aggregate; the single wide result row is then
-    unpivoted. NaN counts as missing.
+    Small inputs are summarised in one wide aggregate over all columns; large ones are
+    unpivoted to ``(column_name, value)`` and summarised per column name, so quantiles
+    take the bracketed path. NaN counts as missing.
     """
     columns = list(columns or numeric_columns(df))
+    if not fits_one_task(df):
+        stack = ", ".join(f"'{c}', cast({c} as double)" for c in columns)
+        long = df.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, value)")
+        return describe_by_group(long, "column_name", "value", drop_null_groups=False, large=True)
     aggs = []
     for i, c in enumerate(columns):
         x = clean_float(df, c).cast("double")
@@ -80,21 +228,43 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     )
 
 
-def describe_by_group(df: DataFrame, group: str, value: str, drop_null_groups: bool = True) -> DataFrame:
-    """Summary statistics of ``value`` per ``group`` level (null group dropped by default)."""
+def describe_by_group(
+    df: DataFrame, group: str, value: str, drop_null_groups: bool = True, large: bool | None = None
+) -> DataFrame:
+    """Summary statistics of ``value`` per ``group`` level (null group dropped by default).
+
+    A small input is one aggregate; a large one joins the per-group moments with the
+    bracketed exact quantiles, so a group holding a third of the rows is never gathered
+    into one task.
+    """
     src = df.where(F.col(group).isNotNull()) if drop_null_groups else df
     x = clean_float(df, value).cast("double")
-    return src.groupBy(group).agg(*summary_aggs(x)).select(
-        group, F.col("count").cast("long").alias("count"), *SUMMARY_COLUMNS[1:]
+    if large is None:
+        large = not fits_one_task(src)
+    if not large:
+        return src.groupBy(group).agg(*summary_aggs(x)).select(
+            group, F.col("count").cast("long").alias("count"), *SUMMARY_COLUMNS[1:]
+        )
+    moments = src.groupBy(group).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).cast("double").alias("min"), F.max(x).cast("double").alias("max"),
+    )
+    q = grouped_exact_quantiles(src, [group], value)
+    joined = _join_on_keys(moments, q, [group], "left")
+    return joined.select(
+        group,
+        F.col("count").cast("long").alias("count"),
+        "mean", "std", "min",
+        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+        "max",
     )
 
 
 def iqr_fences(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     """One row: ``q1``, ``q3``, ``iqr``, ``lower`` = q1 − k·iqr, ``upper`` = q3 + k·iqr."""
-    q = exact_quantiles(clean_float(df, column), (0.25, 0.75))
+    q = quantile_table(df, [], column, (0.25, 0.75))
     return (
-        df.agg(q.alias("_q"))
-        .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+        q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower", F.col("q1") - F.lit(k) * F.col("iqr"))
         .withColumn("upper", F.col("q3") + F.lit(k) * F.col("iqr"))

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.operators.profile import exact_quantiles
+from parcelscope.operators.profile import quantile_table
 
 
 @dataclass
@@ -73,7 +73,7 @@ def train_mean(df: DataFrame, label: str) -> float:
 
 def train_median(df: DataFrame, label: str) -> float:
     """Median interpolating between the two middle values for an even count."""
-    return df.agg(exact_quantiles(F.col(label).cast("double"), (0.5,))[0]).first()[0]
+    return quantile_table(df, [], label, (0.5,)).first()["_q"][0]
 
 
 def rmse(actual: Column, predicted: Column) -> Column:

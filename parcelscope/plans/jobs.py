@@ -562,18 +562,18 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = spark.read.parquet(path)
     frames = []
     for label in ("cluster", "cluster_geo"):
-        q = P.exact_quantiles(F.col("logerror"), (0.25, 0.5, 0.75))
-        prof = labelled.groupBy(F.col(label).alias("cluster")).agg(
+        keyed = labelled.withColumn("cluster", F.col(label))
+        quart = P.quantile_table(keyed, ["cluster"], "logerror", (0.25, 0.5, 0.75)).select("cluster", "_q")
+        prof = keyed.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(F.col("county").eqNullSafe("Los Angeles").cast("double")).alias("share_los_angeles"),
             F.avg(F.col("county").eqNullSafe("Orange").cast("double")).alias("share_orange"),
             F.avg(F.col("county").eqNullSafe("Ventura").cast("double")).alias("share_ventura"),
             F.avg(F.col("is_outlier").cast("double")).alias("outlier_share"),
             F.avg("logerror").alias("mean_logerror"),
-            q.alias("_q"),
             F.avg("taxvaluedollarcnt").alias("mean_taxvaluedollarcnt"),
             F.avg("yearbuilt").alias("mean_yearbuilt"),
-        )
+        ).join(quart, on="cluster", how="left")
         total = F.sum("n").over(Window.partitionBy(F.lit(0)))
         prof = prof.select(
             F.lit(label).alias("clustering"), "cluster", "n",
@@ -588,7 +588,9 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("p_value").alias("p_value_logerror"),
             F.col("reject_null").alias("greater_logerror"),
         )
-        frames.append(prof.join(tests, on="cluster", how="left"))
+        frames.append(prof.join(tests, on="cluster", how="left").select("clustering", *[
+            c for c in prof.columns if c != "clustering"
+        ], "t_stat_logerror", "p_value_logerror", "greater_logerror"))
     return frames[0].unionByName(frames[1])
 
 

@@ -19,6 +19,7 @@ import json
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,6 +253,9 @@ class ErrorStudy:
     def build_clean(self) -> DataFrame:
         single = self.single_unit()
         cols = self.surviving_columns
+        return self._clean_from(single, cols)
+
+    def _clean_from(self, single: DataFrame, cols: list[str]) -> DataFrame:
         rows = single.where(C.row_missing_keep(single, cols, self.params.max_null_row)).select(*cols)
         county = fips_to_county(F.col("fips")) if "fips" in cols else F.lit(None).cast("string")
         out = rows.withColumn("county", county).drop("fips")
@@ -260,10 +264,35 @@ class ErrorStudy:
                 out = out.withColumn(c, rescale(F.col(c), 1e-6))
         return C.drop_columns(out, REDUNDANT_COLUMNS)
 
+    def _build_clean_persisted(self) -> DataFrame:
+        """Build the clean table with the single-unit rows kept between the two passes
+        (column decisions, then row filter), so the raw join runs once."""
+        single = self.single_unit().persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(single)
+        decisions = C.sparse_column_decisions(single, self.params.max_null_column).collect()
+        kept = {r["column_name"] for r in decisions if r["kept"]}
+        cols = [c for c in single.columns if c in kept]
+        self.__dict__["surviving_columns"] = cols
+        return self._clean_from(single, cols)
+
     @cached_property
     def clean(self) -> DataFrame:
         """The clean table, written once and read back."""
-        return self._materialize("clean", self.build_clean)
+        self._persisted: list[DataFrame] = []
+        try:
+            return self._materialize("clean", self._build_clean_persisted)
+        finally:
+            for frame in self._persisted:
+                frame.unpersist()
+
+    def require(self, df: DataFrame, columns: list[str], stage: str) -> DataFrame:
+        """Fail with a clear message when cleaning pruned a column a later stage needs."""
+        absent = [c for c in columns if c not in df.columns]
+        if absent:
+            raise ValueError(
+                f"{stage} needs {absent}, which the missing-value rule removed from the clean table"
+            )
+        return df
 
     # ---------------------------------------------------------------- split
 
@@ -305,6 +334,7 @@ class ErrorStudy:
     # ---------------------------------------------------------------- features
 
     def year_bins(self, df: DataFrame, geo: bool = False, name: str = "year_bin") -> DataFrame:
+        self.require(df, ["yearbuilt"], "year bins")
         edges, labels = (YEAR_EDGES_GEO, YEAR_LABELS_GEO) if geo else (YEAR_EDGES_NON_GEO, YEAR_LABELS_NON_GEO)
         return df.withColumn(name, right_closed_bins(F.col("yearbuilt"), edges, labels))
 
@@ -314,7 +344,7 @@ class ErrorStudy:
 
     @cached_property
     def minmax(self) -> FE.Scaler:
-        return FE.fit_minmax(self.train, SCALED_MEASURES)
+        return FE.fit_minmax(self.require(self.train, SCALED_MEASURES, "scaling"), SCALED_MEASURES)
 
     def year_encoder(self, geo: bool = False) -> FE.OneHot:
         labels = YEAR_LABELS_GEO if geo else YEAR_LABELS_NON_GEO

@@ -185,3 +185,38 @@ def test_value_shares_sum_to_one(spark):
 def test_dates_survive_latest_per_key(spark):
     df = spark.createDataFrame([(1, dt.date(2017, 1, 1)), (1, dt.date(2017, 12, 31))], "k int, d date")
     assert J.latest_per_key(df, "k", "d").first()["d"] == dt.date(2017, 12, 31)
+
+
+def _skewed(spark):
+    import random
+
+    rnd = random.Random(7)
+    # A third of the rows in one group, repeated values, a NaN and a null group.
+    rows = [("hot" if i % 3 == 0 else f"g{i % 17}", float(rnd.randint(-50, 50)) / 7.0) for i in range(3000)]
+    rows += [("solo", 2.0), ("nan", float("nan")), (None, 1.5), (None, 2.5)]
+    return spark.createDataFrame(rows, "g string, x double")
+
+
+def test_bracketed_quantiles_equal_exact_percentile(spark):
+    df = _skewed(spark)
+    fast = {r["g"]: r["_q"] for r in P.quantile_table(df, ["g"], "x").collect()}
+    bracketed = {r["g"]: r["_q"] for r in P.grouped_exact_quantiles(df, ["g"], "x", accuracy=200).collect()}
+    assert set(fast) == set(bracketed)
+    for g, q in fast.items():
+        if q is None:
+            assert bracketed[g] is None
+        else:
+            assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(q, bracketed[g])), g
+    whole = P.grouped_exact_quantiles(df, [], "x", accuracy=200).collect()
+    assert len(whole) == 1 and whole[0]["_q"] == P.quantile_table(df, [], "x").first()["_q"]
+
+
+def test_describe_by_group_large_path_matches(spark):
+    df = _skewed(spark)
+    small = {r["g"]: r for r in P.describe_by_group(df, "g", "x", large=False).collect()}
+    large = {r["g"]: r for r in P.describe_by_group(df, "g", "x", large=True).collect()}
+    assert set(small) == set(large)
+    for g in small:
+        for c in ("count", "mean", "std", "min", "q25", "q50", "q75", "max"):
+            a, b = small[g][c], large[g][c]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (g, c)
