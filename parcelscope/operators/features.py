@@ -50,6 +50,12 @@ def fit_one_hot(
     levels: dict[str, list] = {}
     learn = [c for c in columns if c not in declared]
     if learn:
+        # A bounded-memory distinct estimate first, so a column with millions of values
+        # is rejected before any set of its values is built.
+        approx = df.agg(*[F.approx_count_distinct(F.col(c), 0.01).alias(c) for c in learn]).first()
+        for c in learn:
+            if approx[c] > 2 * max_levels:
+                raise ValueError(f"{c} has more than {max_levels} levels")
         row = df.agg(
             *[
                 F.slice(F.array_sort(F.collect_set(F.col(c))), 1, max_levels + 1).alias(c)

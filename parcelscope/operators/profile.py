@@ -57,15 +57,19 @@ def grouped_exact_quantiles(
     interpolating linearly at 0-based position p·(n − 1); null for an empty group).
 
     1. One aggregate per group: the count and, from a mergeable sketch whose rank error is
-       at most n/``accuracy``, values just below and above each target rank.
-    2. One aggregate counts the values below each lower bracket; only values inside a
-       bracket (about 6n/``accuracy`` per target) are kept as candidates.
-    3. A window over the candidates ranks them; the two values around each target are
-       interpolated. A group whose bracket missed its target (the sketch's bound makes
-       this impossible, but it is checked) is recomputed with Spark's ``percentile``.
+       at most n/``accuracy``, a bracket ``lo`` ≤ target ≤ ``hi`` around each target rank.
+    2. One aggregate counts, per target, the values below ``lo``, equal to ``lo`` and equal
+       to ``hi``. Tied values are only counted, so a value repeated by a third of the group
+       never travels as a candidate.
+    3. Only values strictly inside a bracket (at most about 8n/``accuracy`` per target) are
+       ranked by a window; the rank of every value of the group is then known, and the two
+       values around each target are interpolated. A target outside its bracket (the
+       sketch's bound makes this impossible, but it is checked) is recomputed with Spark's
+       ``percentile``.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
+    m = len(probs)
     margin = 3.0 / accuracy
     x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
     projected = df.select(*keys, x.alias("_x"))
@@ -78,9 +82,8 @@ def grouped_exact_quantiles(
         F.percentile_approx("_x", bracket_probs, accuracy).alias("_b"),
     )
     # One row per group: targets, brackets and interpolation weights.
-    targets = stats.select(
+    targets = stats.where(F.col("_n") > 0).select(
         *keys,
-        "_n",
         *[
             F.struct(
                 F.lit(i).alias("i"),
@@ -94,38 +97,81 @@ def grouped_exact_quantiles(
         ],
     )
     joined = _join_on_keys(base, targets, keys, "inner")
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(F.col("_x") < F.col(f"_t{i}.lo")).alias(f"_below{i}") for i in range(len(probs))]
+    # Per group and target: values below lo, equal to lo, and equal to a hi above lo.
+    counts = joined.groupBy(*keys).agg(
+        *[
+            agg
+            for i in range(m)
+            for agg in (
+                F.count_if(F.col("_x") < F.col(f"_t{i}.lo")).alias(f"_below{i}"),
+                F.count_if(F.col("_x") == F.col(f"_t{i}.lo")).alias(f"_eqlo{i}"),
+                F.count_if(
+                    (F.col("_x") == F.col(f"_t{i}.hi")) & (F.col(f"_t{i}.hi") > F.col(f"_t{i}.lo"))
+                ).alias(f"_eqhi{i}"),
+            )
+        ]
     )
+    per_target = _join_on_keys(targets, counts, keys, "inner").select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.col(f"_t{i}.i").alias("i"),
+                        F.col(f"_t{i}.klo").alias("klo"),
+                        F.col(f"_t{i}.khi").alias("khi"),
+                        F.col(f"_t{i}.frac").alias("frac"),
+                        F.col(f"_t{i}.lo").alias("lo"),
+                        F.col(f"_t{i}.hi").alias("hi"),
+                        F.col(f"_below{i}").alias("below"),
+                        F.col(f"_eqlo{i}").alias("eqlo"),
+                        F.col(f"_eqhi{i}").alias("eqhi"),
+                    )
+                    for i in range(m)
+                ]
+            )
+        ).alias("_t"),
+    ).select(*keys, "_t.*")
+    # Values strictly inside a bracket, ranked within their group and target.
     cands = joined.select(
         *keys,
         "_x",
         F.explode(
             F.filter(
-                F.array(*[F.col(f"_t{i}") for i in range(len(probs))]),
-                lambda t: (F.col("_x") >= t["lo"]) & (F.col("_x") <= t["hi"]),
+                F.array(*[F.col(f"_t{i}") for i in range(m)]),
+                lambda t: (F.col("_x") > t["lo"]) & (F.col("_x") < t["hi"]),
             )
         ).alias("_t"),
-    )
-    within = Window.partitionBy(*keys, F.col("_t.i")).orderBy("_x")
+    ).select(*keys, "_x", F.col("_t.i").alias("i"))
+    within = Window.partitionBy(*keys, "i").orderBy("_x")
     ranked = cands.withColumn("_rn", F.row_number().over(within))
-    ranked = _join_on_keys(ranked, below, keys, "inner")
-    below_i = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_t.i") + 1)
-    pos = below_i + F.col("_rn") - 1
-    picked = ranked.groupBy(*keys, F.col("_t.i").alias("i")).agg(
-        F.max(F.when(pos == F.col("_t.klo"), F.col("_x"))).alias("_vlo"),
-        F.max(F.when(pos == F.col("_t.khi"), F.col("_x"))).alias("_vhi"),
-        F.first("_t.frac").alias("_frac"),
+    ranked = _join_on_keys(ranked, per_target, keys + ["i"], "inner")
+    pos = F.col("below") + F.col("eqlo") + F.col("_rn") - 1
+    inside = ranked.groupBy(*keys, "i").agg(
+        F.count(F.lit(1)).alias("_nin"),
+        F.max(F.when(pos == F.col("klo"), F.col("_x"))).alias("_vlo"),
+        F.max(F.when(pos == F.col("khi"), F.col("_x"))).alias("_vhi"),
     )
-    per_target = picked.select(
-        *keys, "i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_qv")
-    )
-    assembled = per_target.groupBy(*keys).agg(
+    resolved = _join_on_keys(per_target, inside, keys + ["i"], "left")
+    n_in = F.coalesce(F.col("_nin"), F.lit(0))
+
+    def value_at(k: str, interior: str) -> Column:
+        start_in = F.col("below") + F.col("eqlo")
+        return (
+            F.when(F.col(k) < F.col("below"), F.lit(None).cast("double"))
+            .when(F.col(k) < start_in, F.col("lo"))
+            .when(F.col(k) < start_in + n_in, F.col(interior))
+            .when(F.col(k) < start_in + n_in + F.col("eqhi"), F.col("hi"))
+        )
+
+    vlo, vhi = value_at("klo", "_vlo"), value_at("khi", "_vhi")
+    per_value = resolved.select(*keys, "i", (vlo + F.col("frac") * (vhi - vlo)).alias("_qv"))
+    assembled = per_value.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("i", "_qv"))).alias("_qs"),
         F.count_if(F.col("_qv").isNull()).alias("_missed"),
     )
     result = _join_on_keys(stats.select(*keys, "_n"), assembled, keys, "left")
-    complete = (F.size("_qs") == len(probs)) & (F.col("_missed") == 0)
+    complete = (F.size("_qs") == m) & (F.col("_missed") == 0)
     out = result.select(
         *keys,
         "_n",

@@ -211,6 +211,26 @@ def test_bracketed_quantiles_equal_exact_percentile(spark):
     assert len(whole) == 1 and whole[0]["_q"] == P.quantile_table(df, [], "x").first()["_q"]
 
 
+def test_bracketed_quantiles_with_heavy_ties_match_brute_force(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(11)
+    # Most of the hot group repeats one value; small groups of one and two rows.
+    rows = [("hot", 3.0 if rnd.random() < 0.8 else float(rnd.randint(0, 9))) for _ in range(4000)]
+    rows += [("few", float(v)) for v in (5, 5, 5, 1, 9)]
+    rows += [("one", 4.0), ("two", 1.0), ("two", 2.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = {r["g"]: r["_q"] for r in P.grouped_exact_quantiles(df, ["g"], "x", probs, accuracy=50).collect()}
+    for g in ("hot", "few", "one", "two"):
+        values = np.array([x for k, x in rows if k == g and x is not None])
+        want = np.quantile(values, probs, method="linear")
+        assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(got[g], want)), (g, got[g], want)
+    assert got["empty"] is None
+
+
 def test_describe_by_group_large_path_matches(spark):
     df = _skewed(spark)
     small = {r["g"]: r for r in P.describe_by_group(df, "g", "x", large=False).collect()}
