@@ -496,8 +496,7 @@ def _cluster_frame(st: ErrorStudy) -> DataFrame:
 
 
 def _fit_clusters(st: ErrorStudy, features: list[str]) -> K.KMeansResult:
-    train = _cluster_frame(st).where(F.col("subset") == "train")
-    return K.fit_kmeans(train, features, st.params.n_clusters, st.params.seed, restarts=st.params.kmeans_restarts)
+    return st.kmeans(features)
 
 
 def _kmeans_job(spark: SparkSession, data_dir: str, features: list[str], label: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 import parcelscope
 from parcelscope.functions.columns import map_codes, rescale, right_closed_bins
 from parcelscope.operators import clean as C
+from parcelscope.operators import cluster as K
 from parcelscope.operators import features as FE
 from parcelscope.operators import joins as J
 from parcelscope.operators import profile as P
@@ -358,6 +359,28 @@ class ErrorStudy:
         df = self.year_encoder(geo_bins).transform(df)
         return self.minmax.transform(df)
 
+    def kmeans(self, features: list[str]) -> K.KMeansResult:
+        """k-means centres fitted on the train rows of the model frame.
+
+        The centres are a small table written once below the cache folder (keyed like
+        the clean table, plus the feature list) and read back, so every job that labels
+        rows with a clustering uses the same centres without fitting again.
+        """
+        features = list(features)
+        name = "kmeans_" + hashlib.sha256(",".join(features).encode()).hexdigest()[:12]
+
+        def build() -> DataFrame:
+            train = self.model_frame(geo_bins=False).where(F.col("subset") == "train")
+            fit = K.fit_kmeans(
+                train, features, self.params.n_clusters, self.params.seed, restarts=self.params.kmeans_restarts
+            )
+            rows = [(i, [float(v) for v in c], int(fit.iterations)) for i, c in enumerate(fit.centres)]
+            return self.spark.createDataFrame(rows, "cluster int, centre array<double>, iterations int")
+
+        rows = self._materialize(name, build).orderBy("cluster").collect()
+        iterations = rows[0]["iterations"] if rows else 0
+        return K.KMeansResult(features, [list(r["centre"]) for r in rows], iterations)
+
     def scale_and_encode(self) -> DataFrame:
         df = self.model_frame(geo_bins=False)
         return df.select("parcelid", "subset", "logerror", *MODEL_I_FEATURES)
