@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,23 +40,25 @@ def latest_per_key(
 ) -> DataFrame:
     """All rows at each key's latest ``order_col`` value; ties are kept.
 
-    Rows with a null key or order value never match. ``rank() == 1`` over a window
-    partitioned by the key is planned with a map-side ``WindowGroupLimit``: each input
-    partition keeps only its own top-ranked rows per key before the shuffle, so a key
-    with a third of all rows sends only its latest-date rows across the network. With
-    ``record_id``, identical re-deliveries are collapsed afterwards on the same
-    partitioning.
+    Rows with a null key or order value never match. No step gathers a key's rows in
+    one task, even for a key holding a third of all rows:
+
+    1. With ``record_id``, identical re-deliveries collapse in an aggregate keyed by
+       ``(key, order_col, record_id)`` (partial per partition; the id spreads a hot key).
+    2. Each key's latest value is a plain ``max`` aggregate: partial maxima are taken
+       before the shuffle, so one row per key and input partition crosses the network.
+    3. An equi-join on ``(key, order_col)`` with that one-row-per-key table keeps the
+       rows at the latest value. Both join inputs are shuffles (or the small side is
+       broadcast when its measured size allows), so adaptive execution can split the
+       partition of a key whose latest rows fill it. An inner join is used rather than
+       a semi join, which the optimizer would move below the collapsing aggregate.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
-    latest = (
-        df.where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    rows = df.where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
     if record_id is not None:
-        latest = dedupe_copies(latest, record_id, colocate=[key, order_col])
-    return latest
+        rows = dedupe_copies(rows, record_id, colocate=[key, order_col])
+    latest = rows.groupBy(key).agg(F.max(order_col).alias("_latest")).withColumnRenamed(key, "_latest_key")
+    cond = (rows[key] == latest["_latest_key"]) & (rows[order_col] == latest["_latest"])
+    return rows.join(latest, on=cond, how="inner").select(*[rows[c] for c in rows.columns])
 
 
 def entity_join(facts: DataFrame, entities: DataFrame, key: str, how: str = "inner") -> DataFrame:
