@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 MAX_BUCKETS = 65536
 
@@ -23,10 +24,10 @@ MAX_BUCKETS = 65536
 def number_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` (1-based global position by ``bucket`` then ``order``) and ``_rows``.
 
-    ``bucket`` must be a non-negative integer with at most :data:`MAX_BUCKETS` values,
-    and ordering by it first must agree with ``order``.
+    ``bucket`` is any orderable column (a number or a struct of numbers) with at most
+    :data:`MAX_BUCKETS` distinct values, and ordering by it first must agree with ``order``.
     """
-    d = df.withColumn("_bucket", bucket.cast("long"))
+    d = df.withColumn("_bucket", bucket)
     counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -87,32 +88,47 @@ def ordered_split(
     return numbered.withColumn(name, subset).drop("_h", "_pos", "_rows")
 
 
-def with_range_bucket(
-    df: DataFrame, column: str, name: str, rows_per_bucket: int = 1_000_000, accuracy: int = 10000
-) -> DataFrame:
-    """Add ``name``, a bucket number monotone in ``column``, from approximate quantiles.
+def _sortable_double(df: DataFrame, column: str) -> Column:
+    """A double that is non-decreasing in ``column``'s order (dates as days, timestamps
+    as microseconds); null stays null and NaN stays NaN."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, DateType):
+        return F.unix_date(F.col(column)).cast("double")
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    return F.col(column).cast("double")
 
-    The bucket count grows with the row count (about ``rows_per_bucket`` rows each,
-    capped at :data:`MAX_BUCKETS`); the boundaries are the few quantile values, found by
-    binary search in the JVM (``Bucketizer``). Nulls fall in bucket 0 (they sort first)
-    and NaN in the last (it sorts above numbers). One small action returns the row count
-    and the boundaries.
-    """
-    n = df.count()
-    buckets = max(1, min(MAX_BUCKETS - 2, math.ceil(n / max(1, rows_per_bucket))))
-    x = F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
-    bounds: list[float] = []
+
+def _bucket_level(
+    df: DataFrame, x: Column, scope: Column, heavy_values: list[float], rows_per_bucket: int,
+    accuracy: int, name: str,
+) -> DataFrame:
+    """Add ``name``: for rows in ``scope``, a range bucket of ``x`` whose bounds are
+    quantiles of the in-scope rows plus, for every heavily repeated value v, v and the next
+    double above it, so each heavy value has a bucket of its own. Null is bucket −1 (it
+    sorts first); NaN the last bucket. Rows out of scope get 0."""
+    scoped = df.where(scope)
+    n = scoped.count()
+    buckets = max(1, min(MAX_BUCKETS // 4, math.ceil(n / max(1, rows_per_bucket))))
+    values: set[float] = set()
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        row = df.agg(F.percentile_approx(x, probs, max(accuracy, 4 * buckets)).alias("q")).first()
-        bounds = sorted({float(v) for v in (row["q"] or [])})
-    if not bounds:
-        return df.withColumn(name, F.lit(0.0))
-    splits = [float("-inf"), *bounds, float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_rb_in", outputCol=name, handleInvalid="keep")
-    c = F.col(column).cast("double")
-    staged = df.withColumn("_rb_in", F.coalesce(c, F.lit(float("-inf"))))
-    return bucketizer.transform(staged).drop("_rb_in")
+        row = scoped.agg(F.percentile_approx(F.nanvl(x, F.lit(None).cast("double")), probs,
+                                             max(accuracy, 4 * buckets)).alias("q")).first()
+        values.update(float(v) for v in (row["q"] or []))
+    for v in heavy_values:
+        if v is not None and math.isfinite(v):
+            values.update((v, math.nextafter(v, math.inf)))
+    values = {v for v in values if math.isfinite(v)}
+    if not values:
+        bucket = F.when(x.isNull(), F.lit(-1.0)).otherwise(F.when(F.isnan(x), F.lit(1.0)).otherwise(F.lit(0.0)))
+        return df.withColumn(name, F.when(scope, bucket).otherwise(F.lit(0.0)))
+    splits = [float("-inf"), *sorted(values), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_rb_in", outputCol="_rb_out", handleInvalid="keep")
+    staged = df.withColumn("_rb_in", F.coalesce(x, F.lit(float("-inf"))))
+    out = bucketizer.transform(staged)
+    bucket = F.when(x.isNull(), F.lit(-1.0)).otherwise(F.col("_rb_out"))
+    return out.withColumn(name, F.when(scope, bucket).otherwise(F.lit(0.0))).drop("_rb_in", "_rb_out")
 
 
 def number_rows(
@@ -120,17 +136,52 @@ def number_rows(
     order: Sequence[str],
     name: str = "position",
     rows_per_bucket: int = 1_000_000,
+    accuracy: int = 10000,
 ) -> DataFrame:
-    """Add a 1-based global position in ascending ``order`` (nulls first, NaN last).
-
-    Rows go to range buckets of the first order column, so no task holds more than
-    about ``rows_per_bucket`` rows unless a single value of that column repeats more.
+    """Add a 1-based global position in ascending ``order`` (nulls first, NaN last);
+    rows equal in every order column are numbered in an arbitrary but fixed order.
+
+    Rows are cut into buckets that are ranges of the order, then numbered within their
+    bucket. No bucket holds much more than ``rows_per_bucket`` rows, however the values
+    repeat: a value of the first column repeated by more rows gets a bucket of its own,
+    which is cut by ranges of the second column, and so on; rows tied in every order
+    column are finally spread by a hash of the whole row. Finding repeated values is one
+    grouped count per level, whose result (at most n / ``rows_per_bucket`` keys) comes
+    to the driver as a bounded list; levels stop as soon as no value repeats that much.
     """
-    staged = with_range_bucket(df, order[0], "_range_bucket", rows_per_bucket)
-    numbered = number_by_bucket(
-        staged, F.col("_range_bucket"), [F.col(c).asc_nulls_first() for c in order], name
-    )
-    return numbered.drop("_rows", "_range_bucket")
+    order = list(order)
+    n = df.count()
+    rpb = max(rows_per_bucket, math.ceil(n / (MAX_BUCKETS // 4)))
+    d = df
+    scope = F.lit(True)
+    levels: list[str] = []
+    for i, c in enumerate(order):
+        prefix = order[: i + 1]
+        heavy = (
+            d.where(scope).groupBy(*prefix).agg(F.count(F.lit(1)).alias("_hn"))
+            .where(F.col("_hn") > F.lit(rpb)).collect()
+        )
+        largest = max((r["_hn"] for r in heavy), default=0)
+        heavy = [tuple(r[k] for k in prefix) for r in heavy]
+        # Heavy values of this column as doubles (to isolate them in their own buckets).
+        probe = d.sparkSession.createDataFrame(heavy, d.select(*prefix).schema) if heavy else None
+        heavy_x = [r[0] for r in probe.select(_sortable_double(probe, c)).collect()] if probe is not None else []
+        level = f"_lv{i}"
+        d = _bucket_level(d, _sortable_double(d, c), scope, heavy_x, rpb, accuracy, level)
+        levels.append(level)
+        if not heavy:
+            break
+        keys = [F.struct(*[F.lit(v).alias(k) for k, v in zip(prefix, r)]) for r in heavy]
+        scope = F.struct(*[F.col(k) for k in prefix]).isin(*keys)
+    else:
+        # Rows tied in every order column are interchangeable: spread them by a row hash.
+        ties = max(2, math.ceil(largest / rpb))
+        d = d.withColumn("_lv_hash", F.when(scope, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(ties)))
+                         .otherwise(F.lit(0)))
+        levels.append("_lv_hash")
+    bucket = F.struct(*[F.col(lv) for lv in levels])
+    numbered = number_by_bucket(d, bucket, [F.col(c).asc_nulls_first() for c in order], name)
+    return numbered.drop("_rows", *levels)
 
 
 def sample_n(df: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:

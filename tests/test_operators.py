@@ -130,6 +130,30 @@ def test_split_ignores_partitioning(spark):
     assert labels(df.repartition(1)) == labels(df.repartition(7))
 
 
+def test_number_rows_with_heavy_ties_matches_a_sort(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        if i % 2 == 0:
+            # Half the rows share one value; a quarter share a value and a key.
+            v, k = 0.0, (7 if i % 4 == 0 else rnd.randint(0, 50))
+        else:
+            v, k = rnd.choice([None, float("nan"), rnd.uniform(-1, 1)]), rnd.randint(0, 50)
+        rows.append((i, v, k, dt.date(2017, 1, 1 + (i % 3))))
+    df = spark.createDataFrame(rows, "id int, v double, k long, d date")
+    out = S.number_rows(df, ["v", "k", "d"], rows_per_bucket=20).collect()
+    assert sorted(r["position"] for r in out) == list(range(1, len(rows) + 1))
+
+    def rank(v):
+        return (0, 0.0) if v is None else ((2, 0.0) if v != v else (1, v))
+
+    got = [(rank(r["v"]), r["k"], r["d"]) for r in sorted(out, key=lambda r: r["position"])]
+    assert got == sorted(got)
+
+
 def test_number_rows_is_a_total_order(spark):
     df = spark.createDataFrame([(float(x % 37), x) for x in range(300)], "v double, k int").repartition(5)
     out = S.number_rows(df, ["v", "k"], rows_per_bucket=20).collect()
