@@ -64,7 +64,7 @@ def three_way_sizes(n: Column, first: float = 0.8, second: float = 0.7) -> tuple
 def ordered_split(
     df: DataFrame,
     order_hash: Column,
-    tie_breakers: Sequence[Column],
+    tie_breakers: Sequence[str],
     first: float = 0.8,
     second: float = 0.7,
     labels: tuple[str, str, str] = ("train", "validate", "test"),
@@ -74,11 +74,12 @@ def ordered_split(
     hash then ``tie_breakers``: the first floor(second·floor(first·n)) rows are train, the
     rest of the first floor(first·n) validate, the remainder test.
 
-    The result depends only on the row values, not on partitioning or input order. The
-    bucket is the hash's top 16 bits, so buckets are equally likely whatever the data.
+    The result depends only on the row values, not on partitioning or input order (rows
+    equal in the hash and every tie breaker are interchangeable). Positions come from
+    :func:`number_rows`, so rows sharing one hash value never crowd one task.
     """
     d = df.withColumn("_h", order_hash.cast("long"))
-    numbered = number_by_bucket(d, F.shiftright(F.col("_h"), 16), [F.col("_h"), *tie_breakers], "_pos")
+    numbered = number_rows(d, ["_h", *tie_breakers], "_pos", total="_rows")
     train, m = three_way_sizes(F.col("_rows"), first, second)
     subset = (
         F.when(F.col("_pos") <= train, F.lit(labels[0]))
@@ -99,89 +100,110 @@ def _sortable_double(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def _bucket_level(
-    df: DataFrame, x: Column, scope: Column, heavy_values: list[float], rows_per_bucket: int,
-    accuracy: int, name: str,
-) -> DataFrame:
-    """Add ``name``: for rows in ``scope``, a range bucket of ``x`` whose bounds are
-    quantiles of the in-scope rows plus, for every heavily repeated value v, v and the next
-    double above it, so each heavy value has a bucket of its own. Null is bucket −1 (it
-    sorts first); NaN the last bucket. Rows out of scope get 0."""
-    scoped = df.where(scope)
-    n = scoped.count()
-    buckets = max(1, min(MAX_BUCKETS // 4, math.ceil(n / max(1, rows_per_bucket))))
-    values: set[float] = set()
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        row = scoped.agg(F.percentile_approx(F.nanvl(x, F.lit(None).cast("double")), probs,
-                                             max(accuracy, 4 * buckets)).alias("q")).first()
-        values.update(float(v) for v in (row["q"] or []))
-    for v in heavy_values:
-        if v is not None and math.isfinite(v):
-            values.update((v, math.nextafter(v, math.inf)))
-    values = {v for v in values if math.isfinite(v)}
+def _range_bounds(df: DataFrame, x: Column, scope: Column, n_scope: int, rows_per_bucket: int, accuracy: int) -> list[float]:
+    """Quantile bounds of ``x`` over the rows in ``scope``, about ``rows_per_bucket`` rows
+    apart (one sketch aggregate; the few values come to the driver)."""
+    buckets = max(1, min(MAX_BUCKETS // 4, math.ceil(n_scope / max(1, rows_per_bucket))))
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.where(scope).agg(
+        F.percentile_approx(F.nanvl(x, F.lit(None).cast("double")), probs, max(accuracy, 4 * buckets)).alias("q")
+    ).first()
+    return [float(v) for v in (row["q"] or [])]
+
+
+def _with_range_level(df: DataFrame, x: Column, scope: Column, bounds: Sequence[float], name: str) -> DataFrame:
+    """Add ``name``: for rows in ``scope`` the range of ``x`` between ``bounds`` (binary
+    search in the JVM with ``Bucketizer``); null is −1 (it sorts first), NaN the last
+    range. Rows out of scope get 0."""
+    values = sorted({float(v) for v in bounds if v is not None and math.isfinite(v)})
     if not values:
         bucket = F.when(x.isNull(), F.lit(-1.0)).otherwise(F.when(F.isnan(x), F.lit(1.0)).otherwise(F.lit(0.0)))
         return df.withColumn(name, F.when(scope, bucket).otherwise(F.lit(0.0)))
-    splits = [float("-inf"), *sorted(values), float("inf")]
+    splits = [float("-inf"), *values, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_rb_in", outputCol="_rb_out", handleInvalid="keep")
-    staged = df.withColumn("_rb_in", F.coalesce(x, F.lit(float("-inf"))))
-    out = bucketizer.transform(staged)
+    out = bucketizer.transform(df.withColumn("_rb_in", F.coalesce(x, F.lit(float("-inf")))))
     bucket = F.when(x.isNull(), F.lit(-1.0)).otherwise(F.col("_rb_out"))
     return out.withColumn(name, F.when(scope, bucket).otherwise(F.lit(0.0))).drop("_rb_in", "_rb_out")
 
 
+def _struct_literals(rows: Sequence[tuple], names: Sequence[str]) -> list[Column]:
+    return [F.struct(*[F.lit(v).alias(k) for k, v in zip(names, r)]) for r in rows]
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str],
     name: str = "position",
     rows_per_bucket: int = 1_000_000,
     accuracy: int = 10000,
+    total: str | None = None,
 ) -> DataFrame:
-    """Add a 1-based global position in ascending ``order`` (nulls first, NaN last);
-    rows equal in every order column are numbered in an arbitrary but fixed order.
+    """Add a 1-based global position in ascending ``order`` (nulls first, NaN last), and
+    the row count as ``total`` where given; rows equal in every order column are numbered
+    in an arbitrary order.
 
     Rows are cut into buckets that are ranges of the order, then numbered within their
     bucket. No bucket holds much more than ``rows_per_bucket`` rows, however the values
-    repeat: a value of the first column repeated by more rows gets a bucket of its own,
-    which is cut by ranges of the second column, and so on; rows tied in every order
-    column are finally spread by a hash of the whole row. Finding repeated values is one
-    grouped count per level, whose result (at most n / ``rows_per_bucket`` keys) comes
-    to the driver as a bounded list; levels stop as soon as no value repeats that much.
+    repeat. Per level (order column):
+
+    1. quantile bounds of the column over the rows in scope give range buckets;
+    2. one aggregate counts rows per bucket (at most :data:`MAX_BUCKETS` rows); if no
+       bucket is oversized, the buckets are final;
+    3. otherwise the rows of the oversized buckets only are grouped by the order prefix,
+       and every prefix value repeated by more than ``rows_per_bucket`` rows (at most
+       n / ``rows_per_bucket`` of them) gets a range of its own;
+    4. the rows of those repeated prefixes are the scope of the next level, cut by the
+       next column. Rows tied in every order column are spread by a hash of the row.
     """
     order = list(order)
     n = df.count()
     rpb = max(rows_per_bucket, math.ceil(n / (MAX_BUCKETS // 4)))
     d = df
     scope = F.lit(True)
+    n_scope = n
     levels: list[str] = []
+    heavy: list = []
     for i, c in enumerate(order):
         prefix = order[: i + 1]
-        heavy = (
-            d.where(scope).groupBy(*prefix).agg(F.count(F.lit(1)).alias("_hn"))
-            .where(F.col("_hn") > F.lit(rpb)).collect()
-        )
-        largest = max((r["_hn"] for r in heavy), default=0)
-        heavy = [tuple(r[k] for k in prefix) for r in heavy]
-        # Heavy values of this column as doubles (to isolate them in their own buckets).
-        probe = d.sparkSession.createDataFrame(heavy, d.select(*prefix).schema) if heavy else None
-        heavy_x = [r[0] for r in probe.select(_sortable_double(probe, c)).collect()] if probe is not None else []
         level = f"_lv{i}"
-        d = _bucket_level(d, _sortable_double(d, c), scope, heavy_x, rpb, accuracy, level)
+        x = _sortable_double(d, c)
+        bounds = _range_bounds(d, x, scope, n_scope, rpb, accuracy)
+        staged = _with_range_level(d, x, scope, bounds, level)
+        bucket = F.struct(*[F.col(lv) for lv in [*levels, level]])
+        big = (
+            staged.where(scope).groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_bn"))
+            .where(F.col("_bn") > F.lit(2 * rpb)).select("_b").collect()
+        )
+        heavy = []
+        if big:
+            in_big = bucket.isin(*_struct_literals([tuple(r["_b"]) for r in big], [*levels, level]))
+            heavy = (
+                staged.where(scope & in_big).groupBy(*prefix).agg(F.count(F.lit(1)).alias("_hn"))
+                .where(F.col("_hn") > F.lit(rpb)).collect()
+            )
         levels.append(level)
         if not heavy:
+            d = staged
             break
-        keys = [F.struct(*[F.lit(v).alias(k) for k, v in zip(prefix, r)]) for r in heavy]
-        scope = F.struct(*[F.col(k) for k in prefix]).isin(*keys)
+        keys = [tuple(r[k] for k in prefix) for r in heavy]
+        probe = d.sparkSession.createDataFrame(keys, d.select(*prefix).schema)
+        heavy_x = [r[0] for r in probe.select(_sortable_double(probe, c)).collect()]
+        isolate = [v for hx in heavy_x if hx is not None and math.isfinite(hx) for v in (hx, math.nextafter(hx, math.inf))]
+        d = _with_range_level(d, x, scope, [*bounds, *isolate], level)
+        scope = F.struct(*[F.col(k) for k in prefix]).isin(*_struct_literals(keys, prefix))
+        n_scope = sum(r["_hn"] for r in heavy)
     else:
         # Rows tied in every order column are interchangeable: spread them by a row hash.
-        ties = max(2, math.ceil(largest / rpb))
-        d = d.withColumn("_lv_hash", F.when(scope, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(ties)))
-                         .otherwise(F.lit(0)))
+        ties = max(2, math.ceil(max(r["_hn"] for r in heavy) / rpb))
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(ties))
+        d = d.withColumn("_lv_hash", F.when(scope, spread).otherwise(F.lit(0)))
         levels.append("_lv_hash")
     bucket = F.struct(*[F.col(lv) for lv in levels])
     numbered = number_by_bucket(d, bucket, [F.col(c).asc_nulls_first() for c in order], name)
-    return numbered.drop("_rows", *levels)
+    numbered = numbered.withColumnRenamed("_rows", total) if total else numbered.drop("_rows")
+    return numbered.drop(*levels)
 
 
 def sample_n(df: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:

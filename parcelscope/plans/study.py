@@ -304,7 +304,7 @@ class ErrorStudy:
         return S.ordered_split(
             df,
             h,
-            [F.col("parcelid").asc_nulls_first(), F.col("logerror").asc_nulls_first()],
+            ["parcelid", "logerror"],
             self.params.rest_share,
             self.params.train_share_of_rest,
         )

@@ -117,7 +117,7 @@ def test_complement_means_include_null_level(spark):
 @pytest.mark.parametrize("n,expected", [(10, (5, 3, 2)), (100, (56, 24, 20)), (113, (62, 28, 23))])
 def test_split_sizes(spark, n, expected):
     df = spark.range(n).withColumnRenamed("id", "k")
-    out = S.ordered_split(df, S.hash_order_key(F.col("k"), 739, F.lit(0)), [F.col("k")])
+    out = S.ordered_split(df, S.hash_order_key(F.col("k"), 739, F.lit(0)), ["k"])
     counts = {r["subset"]: r["count"] for r in out.groupBy("subset").count().collect()}
     assert (counts.get("train", 0), counts.get("validate", 0), counts.get("test", 0)) == expected
 
@@ -125,7 +125,7 @@ def test_split_sizes(spark, n, expected):
 def test_split_ignores_partitioning(spark):
     df = spark.range(500).withColumnRenamed("id", "k")
     def labels(frame):
-        out = S.ordered_split(frame, S.hash_order_key(F.col("k"), 739, F.lit(0)), [F.col("k")])
+        out = S.ordered_split(frame, S.hash_order_key(F.col("k"), 739, F.lit(0)), ["k"])
         return sorted((r["k"], r["subset"]) for r in out.collect())
     assert labels(df.repartition(1)) == labels(df.repartition(7))
 
