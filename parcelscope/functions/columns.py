@@ -20,10 +20,18 @@ def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC_TYPES)
 
 
+def column_type(df: DataFrame, name: str) -> T.DataType:
+    """The type of column ``name``; a clear error naming the column when it is absent
+    (for example pruned by the missing-value rule upstream)."""
+    if name not in df.columns:
+        raise ValueError(f"column {name!r} is not in the input; it has {df.columns}")
+    return df.schema[name].dataType
+
+
 def missing(df: DataFrame, name: str) -> Column:
     """True where column ``name`` is missing: null, or NaN for floating columns."""
     c = F.col(name)
-    if is_float(df.schema[name].dataType):
+    if is_float(column_type(df, name)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
 
@@ -35,7 +43,7 @@ def nan_to_null(c: Column) -> Column:
 
 def clean_float(df: DataFrame, name: str) -> Column:
     """Column ``name`` with NaN read as null when it is a floating column."""
-    if is_float(df.schema[name].dataType):
+    if is_float(column_type(df, name)):
         return nan_to_null(F.col(name))
     return F.col(name)
 
