@@ -201,3 +201,132 @@ def test_holdout_baselines_match_numpy(spark, sf001):
         assert abs(got[name]["ev_test"]) < 1e-9
     ranked = sorted(got.values(), key=lambda r: (r["rmse_test"], r["model"]))
     assert [r["position"] for r in ranked] == [1, 2, 3]
+
+
+def test_logerror_histogram_matches_numpy_binning(spark, sf001):
+    rows = _flagged_train(spark, sf001)
+    x = np.array([r["logerror"] for r in rows])
+    flags = np.array([bool(r["is_outlier"]) for r in rows])
+    n, lo, hi = len(x), x.min(), x.max()
+    q1, q3 = np.quantile(x, [0.25, 0.75], method="linear")
+    w = (hi - lo) / (math.log2(n) + 1)
+    if q3 - q1 > 0:
+        w = min(w, 2 * (q3 - q1) * n ** (-1 / 3))
+    b = max(1, math.ceil((hi - lo) / w))
+    edges = np.array([lo + i * (hi - lo) / b for i in range(b)])
+    bins = np.minimum(np.searchsorted(edges, x, side="right"), b)
+    want = Counter(zip(flags.tolist(), bins.tolist()))
+    got = jobs.logerror_histogram(spark, sf001).collect()
+    assert Counter({(r["is_outlier"], r["bin"]): r["n"] for r in got}) == want
+    for r in got:
+        assert math.isclose(r["lower"], edges[r["bin"] - 1], rel_tol=1e-12, abs_tol=1e-15)
+        assert math.isclose(r["upper"], hi if r["bin"] == b else edges[r["bin"]], rel_tol=1e-12, abs_tol=1e-15)
+
+
+def test_approx_quartiles_by_zip_within_stated_rank_error(spark, sf001):
+    raw = jobs.acquire_raw_table(spark, sf001).select("regionidzip", "logerror").collect()
+    by_zip: dict = {}
+    for r in raw:
+        if r["regionidzip"] is not None:
+            by_zip.setdefault(r["regionidzip"], []).append(r["logerror"])
+    got = {r["regionidzip"]: r for r in jobs.approx_logerror_quartiles_by_zip(spark, sf001).collect()}
+    assert set(got) == set(by_zip)
+    for z, values in by_zip.items():
+        x = np.sort(np.array(values, dtype=float))
+        n = len(x)
+        assert got[z]["n"] == n
+        for p, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            q = got[z][col]
+            first, last = np.searchsorted(x, q, "left") + 1, np.searchsorted(x, q, "right")
+            assert last >= first, (z, col)
+            assert first <= math.ceil(p * n + 0.01 * n) and last >= math.floor(p * n - 0.01 * n), (z, col)
+
+
+def test_approx_distinct_parcels_by_month_within_five_percent(spark, sf001):
+    from parcelscope.sources import tables as T
+
+    records = {}
+    for r in T.read_predictions(spark, sf001).collect():
+        if r["parcelid"] is not None and r["transactiondate"] is not None:
+            records[r["id"]] = r
+    counts: dict = {}
+    parcels: dict = {}
+    for r in records.values():
+        month = r["transactiondate"].replace(day=1)
+        counts[month] = counts.get(month, 0) + 1
+        parcels.setdefault(month, set()).add(r["parcelid"])
+    got = {r["month"]: r for r in jobs.approx_distinct_parcels_by_month(spark, sf001).collect()}
+    assert set(got) == set(counts)
+    for m in counts:
+        assert got[m]["n_records"] == counts[m]
+        assert abs(got[m]["distinct_parcels"] - len(parcels[m])) <= 0.05 * len(parcels[m])
+
+
+def test_assign_nearest_centre_matches_numpy(spark, sf001, encoded):
+    split = jobs.split_clean_table(spark, sf001).collect()
+    feats = SD.NON_GEO_CLUSTER_FEATURES
+    county_of = {}
+    for r in split:
+        county_of.setdefault((r["parcelid"], r["subset"], r["logerror"]), r["county"])
+    sums: dict = {}
+    for r in encoded:
+        c = county_of[(r["parcelid"], r["subset"], r["logerror"])]
+        if r["subset"] == "train" and c is not None:
+            sums.setdefault(c, []).append([float(r[f]) for f in feats])
+    centres = np.array([np.mean(sums[c], axis=0) for c in sorted(sums)])
+    got = Counter()
+    for r in jobs.assign_nearest_centre(spark, sf001).collect():
+        got[(r["parcelid"], r["subset"], r["cluster"], round(r["distance"], 9))] += 1
+    want = Counter()
+    for r in encoded:
+        d = np.sqrt(((np.array([float(r[f]) for f in feats]) - centres) ** 2).sum(axis=1))
+        want[(r["parcelid"], r["subset"], int(d.argmin()), round(float(d.min()), 9))] += 1
+    assert got == want
+
+
+def _year_dummies(year, edges):
+    """Indicators of the right-closed bins after the first; years outside give zeros."""
+    return [1.0 if year is not None and lo < year <= hi else 0.0 for lo, hi in zip(edges[1:-1], edges[2:])]
+
+
+def test_bin_model_leaderboard_matches_numpy(spark, sf001):
+    split = jobs.split_clean_table(spark, sf001).collect()
+    measures = ["bathroomcnt", "calculatedfinishedsquarefeet", "latitude", "longitude", "taxvaluedollarcnt", "yearbuilt"]
+    # Year-bin edges of the two presets (right-closed bins).
+    presets = {"model_i": [1870, 1940, 1975, 1980, 2020], "model_ii": [1870, 1945, 1970, 1985, 2020]}
+
+    def design(rows, edges):
+        return np.array([
+            [float(r[m]) for m in measures]
+            + [float(r["county"] == "Orange"), float(r["county"] == "Ventura")]
+            + _year_dummies(r["yearbuilt"], edges)
+            + [1.0]
+            for r in rows
+        ])
+
+    subsets = {s: [r for r in split if r["subset"] == s] for s in ("train", "validate")}
+    y = {s: np.array([r["logerror"] for r in rows]) for s, rows in subsets.items()}
+
+    def metrics(pred, s):
+        err = y[s] - pred
+        return math.sqrt((err ** 2).mean()), 1 - err.var() / y[s].var()
+
+    want = {}
+    for name, edges in presets.items():
+        xt = design(subsets["train"], edges)
+        varying = xt.std(axis=0) > 0
+        varying[-1] = True
+        beta = np.zeros(xt.shape[1])
+        beta[varying], *_ = np.linalg.lstsq(xt[:, varying], y["train"], rcond=None)
+        want[name] = {s: metrics(design(subsets[s], edges) @ beta, s) for s in subsets}
+    for name, c in (("baseline_mean", y["train"].mean()), ("baseline_median", np.median(y["train"]))):
+        want[name] = {s: metrics(np.full(len(y[s]), c), s) for s in subsets}
+    got = {r["model"]: r for r in models.bin_model_leaderboard(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for name, m in want.items():
+        assert math.isclose(got[name]["rmse_train"], m["train"][0], rel_tol=1e-7)
+        assert math.isclose(got[name]["rmse_validate"], m["validate"][0], rel_tol=1e-7)
+        assert math.isclose(got[name]["ev_train"], m["train"][1], rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(got[name]["ev_validate"], m["validate"][1], rel_tol=1e-6, abs_tol=1e-9)
+    ranked = sorted(want, key=lambda k: (want[k]["validate"][0], k))
+    assert [got[k]["position"] for k in ranked] == [1, 2, 3, 4]
