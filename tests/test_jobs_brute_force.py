@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from parcelscope.plans import jobs, models
+from parcelscope.plans import jobs, models, run
 from parcelscope.plans import study as SD
 
 
@@ -330,3 +330,93 @@ def test_bin_model_leaderboard_matches_numpy(spark, sf001):
         assert math.isclose(got[name]["ev_validate"], m["validate"][1], rel_tol=1e-6, abs_tol=1e-9)
     ranked = sorted(want, key=lambda k: (want[k]["validate"][0], k))
     assert [got[k]["position"] for k in ranked] == [1, 2, 3, 4]
+
+
+def _nearest(x, centres):
+    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+
+
+@pytest.mark.parametrize("job,kmeans_job,features", [
+    (models.model_iii_non_geo_cluster, jobs.non_geo_kmeans, SD.NON_GEO_CLUSTER_FEATURES),
+    (models.model_iv_geo_cluster, jobs.geo_kmeans, SD.GEO_CLUSTER_FEATURES),
+])
+def test_cluster_models_match_numpy(spark, sf001, encoded, job, kmeans_job, features):
+    centres = np.array([r["centre"] for r in sorted(kmeans_job(spark, sf001).collect(), key=lambda r: r["cluster"])])
+    rows = {s: [r for r in encoded if r["subset"] == s] for s in ("train", "validate")}
+
+    def design(part):
+        x = np.array([[float(r[f]) for f in features] for r in part])
+        label = _nearest(x, centres)
+        geo = np.array([[float(r[f]) for f in SD.GEO_FEATURES] for r in part])
+        dummies = np.stack([(label == i).astype(float) for i in range(1, len(centres))], axis=1)
+        return np.column_stack([geo, dummies, np.ones(len(part))])
+
+    xt = design(rows["train"])
+    yt = np.array([r["logerror"] for r in rows["train"]])
+    varying = xt.std(axis=0) > 0
+    varying[-1] = True
+    beta = np.zeros(xt.shape[1])
+    beta[varying], *_ = np.linalg.lstsq(xt[:, varying], yt, rcond=None)
+    got = {r["subset"]: r for r in job(spark, sf001).collect()}
+    assert set(got) == {"train", "validate"}
+    for s, part in rows.items():
+        y = np.array([r["logerror"] for r in part])
+        err = y - design(part) @ beta
+        assert got[s]["n"] == len(part)
+        assert math.isclose(got[s]["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-7)
+        assert math.isclose(got[s]["explained_variance"], 1 - err.var() / y.var(), rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_model_leaderboard_agrees_with_its_parts(spark, sf001):
+    board = {r["model"]: r for r in models.model_leaderboard(spark, sf001).collect()}
+    assert set(board) == {"model_i", "model_ii", "model_iii", "model_iv", "baseline_mean", "baseline_median"}
+    bins = {r["model"]: r for r in models.bin_model_leaderboard(spark, sf001).collect()}
+    for name in ("model_i", "model_ii", "baseline_mean", "baseline_median"):
+        for c in ("rmse_train", "rmse_validate"):
+            assert math.isclose(board[name][c], bins[name][c], rel_tol=1e-7), (name, c)
+    for name, job in (("model_iii", models.model_iii_non_geo_cluster), ("model_iv", models.model_iv_geo_cluster)):
+        part = {r["subset"]: r["rmse"] for r in job(spark, sf001).collect()}
+        assert math.isclose(board[name]["rmse_train"], part["train"], rel_tol=1e-9)
+        assert math.isclose(board[name]["rmse_validate"], part["validate"], rel_tol=1e-9)
+    ranked = sorted(board, key=lambda k: (board[k]["rmse_validate"], k))
+    assert [board[k]["position"] for k in ranked] == list(range(1, 7))
+
+
+def test_ttest_by_cluster_greater_matches_numpy(spark, sf001, encoded):
+    centres = np.array([r["centre"] for r in sorted(jobs.non_geo_kmeans(spark, sf001).collect(), key=lambda r: r["cluster"])])
+    train, x = _train_matrix(encoded, SD.NON_GEO_CLUSTER_FEATURES)
+    label = _nearest(x, centres)
+    y = np.array([r["logerror"] for r in train])
+    got = {(r["category_column"], r["category_value"], r["measure"]): r
+           for r in jobs.ttest_by_cluster_greater(spark, sf001).collect()}
+    for c in range(len(centres)):
+        mine, rest = y[label == c], y[label != c]
+        t = (mine.mean() - rest.mean()) / (mine.std(ddof=1) / math.sqrt(len(mine)))
+        row = got[("cluster", str(c), "logerror")]
+        assert row["n"] == len(mine)
+        assert math.isclose(row["t_stat"], t, rel_tol=1e-9)
+        p = _t_two_sided_p(t, len(mine) - 1)
+        assert math.isclose(row["p_value"], p, rel_tol=1e-5, abs_tol=1e-9)
+        assert row["reject_null"] == (p / 2 < 0.05 and t > 0)
+
+
+def test_kmeans_elbow_covers_both_sets_and_every_k(spark, sf001, encoded):
+    got = jobs.kmeans_elbow(spark, sf001).collect()
+    assert sorted((r["feature_set"], r["k"]) for r in got) == sorted(
+        (s, k) for s in ("geo", "non_geo") for k in range(2, 20))
+    for name, feats in (("geo", SD.GEO_CLUSTER_FEATURES), ("non_geo", SD.NON_GEO_CLUSTER_FEATURES)):
+        _, x = _train_matrix(encoded, feats)
+        total = ((x - x.mean(axis=0)) ** 2).sum()
+        for r in got:
+            if r["feature_set"] == name:
+                assert 0 <= r["sse"] <= total
+
+
+def test_error_study_run_manifest_counts_written_outputs(spark, sf001, tmp_path):
+    manifest = run.error_study_run(spark, sf001, out_dir=str(tmp_path / "out")).collect()
+    assert {r["stage"] for r in manifest} == {"acquire", "clean", "split", "explore", "cluster", "model"}
+    for r in manifest:
+        assert spark.read.parquet(r["path"]).count() == r["rows"]
+    rows = {r["output"]: r["rows"] for r in manifest}
+    assert rows["wrangle_clean_table"] == jobs.wrangle_clean_table(spark, sf001).count()
+    assert rows["model_leaderboard"] == 6
