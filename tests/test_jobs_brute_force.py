@@ -420,3 +420,19 @@ def test_error_study_run_manifest_counts_written_outputs(spark, sf001, tmp_path)
     rows = {r["output"]: r["rows"] for r in manifest}
     assert rows["wrangle_clean_table"] == jobs.wrangle_clean_table(spark, sf001).count()
     assert rows["model_leaderboard"] == 6
+
+
+def test_model_error_by_county_summarises_residuals(spark, sf001):
+    split = jobs.split_clean_table(spark, sf001).collect()
+    county_of = {(r["parcelid"], r["transdate"], r["subset"], r["logerror"]): r["county"] for r in split}
+    groups: dict = {}
+    for r in models.model_residuals(spark, sf001).collect():
+        key = (r["subset"], county_of[(r["parcelid"], r["transdate"], r["subset"], r["logerror"])])
+        groups.setdefault(key, []).append(r["residual"])
+    got = {(r["subset"], r["county"]): r for r in models.model_error_by_county(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        v = np.array(values)
+        assert got[key]["n"] == len(v)
+        assert math.isclose(got[key]["mean_residual"], v.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[key]["rmse"], math.sqrt((v ** 2).mean()), rel_tol=1e-9)
