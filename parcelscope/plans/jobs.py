@@ -470,7 +470,9 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.any_value("logerror").alias("logerror"),
         F.count(F.lit(1)).cast("int").alias("copies"),
     )
-    known = T.read_properties(spark, data_dir).select("parcelid", F.lit(True).alias("_known"))
+    # Distinct keys: a repeated property row never repeats a record. The aggregate's
+    # shuffle on parcelid is the one the join needs, so it adds no exchange.
+    known = T.read_properties(spark, data_dir).select("parcelid").distinct().withColumn("_known", F.lit(True))
     joined = records.join(known, on="parcelid", how="left")
     status = (
         F.when(F.col("parcelid").isNull(), F.lit("null_parcelid"))
