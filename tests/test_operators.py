@@ -264,3 +264,45 @@ def test_describe_by_group_large_path_matches(spark):
         for c in ("count", "mean", "std", "min", "q25", "q50", "q75", "max"):
             a, b = small[g][c], large[g][c]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (g, c)
+
+
+def test_latest_per_key_lets_adaptive_execution_split_a_hot_key(spark):
+    import datetime as dt
+
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # A third of the rows belong to one key, all on its latest date.
+        df = spark.range(30000).select(
+            F.col("id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 2000 + 2).alias("k"),
+            F.when(F.col("id") % 3 == 0, F.lit(dt.date(2017, 6, 1)))
+            .otherwise(F.date_add(F.lit(dt.date(2017, 1, 1)), (F.col("id") % 90).cast("int"))).alias("d"),
+        )
+        out = J.latest_per_key(df, "k", "d", record_id="id")
+        got = sorted(r["id"] for r in out.collect())
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Dates as days after 2017-01-01 (2017-06-01 is day 151).
+    rows = [(i, 1 if i % 3 == 0 else i % 2000 + 2, 151 if i % 3 == 0 else i % 90) for i in range(30000)]
+    latest: dict = {}
+    for _, k, d in rows:
+        latest[k] = max(latest.get(k, -1), d)
+    want = sorted(i for i, k, d in rows if d == latest[k])
+    assert got == want
+    assert "SortMergeJoin(skew=true)" in plan
