@@ -156,6 +156,9 @@ def number_rows(
        n / ``rows_per_bucket`` of them) gets a range of its own;
     4. the rows of those repeated prefixes are the scope of the next level, cut by the
        next column. Rows tied in every order column are spread by a hash of the row.
+
+    Order columns are numbers, dates or timestamps; ranges are taken on their double
+    image, which is exact for integers up to 2^53 in magnitude (ids, days, microseconds).
     """
     order = list(order)
     n = df.count()
