@@ -16,25 +16,42 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 MAX_BUCKETS = 65536
 
 
-def number_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_by_bucket(
+    df: DataFrame, bucket: Column, order: Sequence[Column], name: str = "position",
+    counts: Sequence[tuple] | None = None,
+) -> DataFrame:
     """Add ``name`` (1-based global position by ``bucket`` then ``order``) and ``_rows``.
 
     ``bucket`` is any orderable column (a number or a struct of numbers) with at most
     :data:`MAX_BUCKETS` distinct values, and ordering by it first must agree with ``order``.
+    ``counts``, the ``(bucket, rows)`` pairs where the caller has already counted them
+    (buckets of non-null numbers), saves counting again.
     """
     d = df.withColumn("_bucket", bucket)
-    counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(running), F.lit(0)).alias("_start"),
-        F.sum("_bn").over(Window.partitionBy(F.lit(0))).alias("_rows"),
-    )
+    if counts is None:
+        counted = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+        running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counted.select(
+            "_bucket",
+            F.coalesce(F.sum("_bn").over(running), F.lit(0)).alias("_start"),
+            F.sum("_bn").over(Window.partitionBy(F.lit(0))).alias("_rows"),
+        )
+    else:
+        total, start, rows = sum(n for _, n in counts), 0, []
+        for b, n in sorted(counts, key=lambda c: tuple(c[0])):
+            rows.append((b, start, total))
+            start += n
+        schema = StructType([
+            StructField("_bucket", d.schema["_bucket"].dataType),
+            StructField("_start", LongType()),
+            StructField("_rows", LongType()),
+        ])
+        offsets = d.sparkSession.createDataFrame(rows, schema)
     within = Window.partitionBy("_bucket").orderBy(*order)
     # One row per bucket, at most MAX_BUCKETS rows: a proven size bound.
     return (
@@ -175,13 +192,13 @@ def number_rows(
         bounds = _range_bounds(d, x, scope, n_scope, rpb, accuracy)
         staged = _with_range_level(d, x, scope, bounds, level)
         bucket = F.struct(*[F.col(lv) for lv in [*levels, level]])
-        big = (
-            staged.where(scope).groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_bn"))
-            .where(F.col("_bn") > F.lit(2 * rpb)).select("_b").collect()
-        )
+        # Rows per bucket of this level (at most MAX_BUCKETS rows reach the driver).
+        sizes = [(r["_b"], r["_bn"]) for r in
+                 staged.where(scope).groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_bn")).collect()]
+        big = [b for b, bn in sizes if bn > 2 * rpb]
         heavy = []
         if big:
-            in_big = bucket.isin(*_struct_literals([tuple(r["_b"]) for r in big], [*levels, level]))
+            in_big = bucket.isin(*_struct_literals([tuple(b) for b in big], [*levels, level]))
             heavy = (
                 staged.where(scope & in_big).groupBy(*prefix).agg(F.count(F.lit(1)).alias("_hn"))
                 .where(F.col("_hn") > F.lit(rpb)).collect()
@@ -204,7 +221,9 @@ def number_rows(
         d = d.withColumn("_lv_hash", F.when(scope, spread).otherwise(F.lit(0)))
         levels.append("_lv_hash")
     bucket = F.struct(*[F.col(lv) for lv in levels])
-    numbered = number_by_bucket(d, bucket, [F.col(c).asc_nulls_first() for c in order], name)
+    # When the first level is final, its counts cover every row and give the offsets.
+    known = sizes if len(levels) == 1 else None
+    numbered = number_by_bucket(d, bucket, [F.col(c).asc_nulls_first() for c in order], name, counts=known)
     numbered = numbered.withColumnRenamed("_rows", total) if total else numbered.drop("_rows")
     return numbered.drop(*levels)
 
