@@ -21,6 +21,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from parcelscope.llm.ordering import with_positions
 from parcelscope.llm.storage import written
@@ -142,12 +143,12 @@ def main_text(page: str | None, neighbour: Sequence[int] | None) -> str:
     )
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _codes(pages: pd.Series) -> pd.Series:
     return pd.Series([np.array(line_codes([line for line, _, _ in text_lines(p)]), dtype=np.int64) for p in pages])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _main_text(pages: pd.Series, neighbours: pd.Series) -> pd.Series:
     return pd.Series([main_text(p, n) for p, n in zip(pages, neighbours)], dtype=object)
 

@@ -17,7 +17,9 @@ from parcelscope.llm import (
     mixing,
     page_text,
     quality_rules,
+    repeated_passages,
     sharding,
+    similar_texts,
 )
 from parcelscope.llm.text import SPACED_WORD, count_matches
 from parcelscope.session import join_path
@@ -74,6 +76,13 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur again."""
+    docs = table(spark, data_dir, "documents")
+    rest = repeated_passages.deduplicated(docs, "doc_id", F.col("text"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def recognise_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named or quoted in each document."""
     return licenses.licenses_found(table(spark, data_dir, "documents"))
@@ -99,3 +108,11 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     texts = page_text.extracted(pages, "page_id", F.col("url"), F.col("html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def link_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 or more of their five-word
+    shingles."""
+    docs = table(spark, data_dir, "documents")
+    linked = similar_texts.similarity_components(docs, "doc_id", F.col("text"))
+    return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
