@@ -163,10 +163,10 @@ def similarity_components(
     """``key, size, component`` for every row of ``docs``: the size of its shingle set, and the
     smallest key that links of similar texts lead to.
 
-    ``key`` is a unique, non-null integer. Null texts and texts without words have size 0 and
+    ``key`` is an integer that tells texts apart; rows without one are left out. Null texts and texts without words have size 0 and
     are linked with nothing; equal sets are linked.
     """
-    rows = docs.select(F.col(key).alias("key"), text.alias("text"))
+    rows = docs.select(F.col(key).alias("key"), text.alias("text")).where("key is not null")
     parsed = written(_parse(rows, words), "shingle_sets")
     members = parsed.where("key is not null")
     n_texts = members.count()
