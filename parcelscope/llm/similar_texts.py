@@ -5,17 +5,20 @@ partitions, and a set's signatures are digests of its content in the first parti
 hold any of it. Two sets of sizes r <= s that are similar to a degree t differ in at most
 (1/t - 1) r shingles, so of one more non-empty partition than that, one is equal in both:
 the sets share a signature. The number of partitions follows the set's size; a set near the
-upper end of a size band is also entered in the next one. Very common shingles come last in
-the order of partitions, so that passages shared by many texts make no candidates.
-
-Equal sets are one class throughout. Classes that share a signature are compared with the
-smallest of them, and only classes which that leaves unconnected are compared pair by pair,
-so a group of near copies costs as many comparisons as it has members, and no link is lost.
+lower end of a size band is also entered in the band below. Partitions of frequent shingles
+come last, the more frequent the later, so that passages which many texts share make no
+candidates.
+
+Equal sets are one class throughout. Classes that share a signature are compared with one of
+them, twice with a different one, and only classes which that leaves unconnected
+are compared with each other. A group of near copies so costs a few comparisons per member,
+and no link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,9 +31,13 @@ from parcelscope.llm.storage import written
 
 # Shingles in at least one of this many texts are common; there are at most this many times
 # the mean set size of them.
-COMMON_ONE_IN = 4000
-# Sets up to this size have a partition for each shingle; above it, size bands grow fourfold.
+COMMON_ONE_IN = 20_000
+# Sets up to this size have a partition for each shingle; above it, size bands double.
 SMALL_SET = 64
+# Rounds of comparing each class with one other of its group.
+ROUNDS = 2
+# Buckets of the bit map that tells very different sets apart without their texts.
+BUCKET_BITS = 11
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
                 0xC4CEB9FE1A85EC53, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
@@ -60,44 +67,58 @@ def set_code(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def signatures(shingles: np.ndarray, common: np.ndarray, threshold: float) -> np.ndarray:
+def bit_map(shingles: np.ndarray) -> np.ndarray:
+    """Which hash buckets hold a shingle, as 64-bit words. Two sets differ in at least as many
+    shingles as their maps in bits."""
+    held = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
+    held[shingles >> np.uint64(64 - BUCKET_BITS)] = 1
+    return np.packbits(held).view(np.int64)
+
+
+@dataclass
+class Common:
+    """Sorted hashes of the common shingles, and for each the magnitude of its frequency."""
+
+    shingles: np.ndarray
+    levels: np.ndarray
+
+    def level(self, shingles: np.ndarray) -> np.ndarray:
+        """0 for shingles that are not common."""
+        if not len(self.shingles):
+            return np.zeros(len(shingles), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        return np.where(self.shingles[at] == shingles, self.levels[at], 0)
+
+
+def signatures(shingles: np.ndarray, common: Common, threshold: float) -> np.ndarray:
     """The PartEnum signatures of a non-empty set; see the module's description."""
-    size = len(shingles)
-    at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
-    is_common = common[at] == shingles if len(common) else np.zeros(size, dtype=bool)
-    out = [_in_band(shingles, is_common, _band(size), int((1 / threshold - 1) * size + 1e-9))]
-    smallest = int(np.ceil(threshold * size - 1e-9))
-    if _band(smallest) < _band(size):
-        upper = SMALL_SET * 4 ** _band(smallest)
-        out.append(_in_band(shingles, is_common, _band(smallest), int((1 / threshold - 1) * upper + 1e-9)))
+    size, levels = len(shingles), common.level(shingles)
+    out = [_in_band(shingles, levels, _band(size), int((1 / threshold - 1) * size + 1e-9))]
+    below = _band(int(np.ceil(threshold * size - 1e-9)))
+    if below < _band(size):
+        out.append(_in_band(shingles, levels, below, int((1 / threshold - 1) * (SMALL_SET << below) + 1e-9)))
     return np.concatenate(out)
 
 
 def _band(size: int) -> int:
-    band = 0
-    while size > SMALL_SET * 4**band:
-        band += 1
-    return band
+    """0 up to SMALL_SET, 1 up to twice that, and so on."""
+    return max((size - 1) // SMALL_SET, 0).bit_length()
 
 
-def _in_band(shingles: np.ndarray, common: np.ndarray, band: int, differences: int) -> np.ndarray:
+def _in_band(shingles: np.ndarray, levels: np.ndarray, band: int, differences: int) -> np.ndarray:
     """Digests of the first ``differences`` + 1 non-empty partitions of a band."""
-    spread = mixed(shingles + ODD[0])
+    place = mixed(shingles + ODD[0])
     if band:
-        # As many partitions as the band's largest sets have shingles.
-        place = spread >> np.uint64(64 - int(np.log2(SMALL_SET)) - 2 * band)
-        place = np.where(common, spread, place)
-    else:
-        place = spread
-    order = np.lexsort((spread, place, common))
-    place, common, content = place[order], common[order], mixed(shingles[order] * ODD[2])
+        # Half as many partitions as the band's largest sets have shingles.
+        place = place >> np.uint64(64 - (SMALL_SET.bit_length() - 1) - band + 1)
+    order = np.lexsort((place, levels))
+    place, levels, content = place[order], levels[order], mixed(shingles[order] * ODD[2])
     new = np.ones(len(place), dtype=bool)
-    new[1:] = (place[1:] != place[:-1]) | (common[1:] != common[:-1])
+    new[1:] = (place[1:] != place[:-1]) | (levels[1:] != levels[:-1])
     first = np.flatnonzero(new)[: differences + 2]
     if len(first) > differences + 1:
         content, first = content[: first[-1]], first[:-1]
-    sums = np.add.reduceat(content, first)
-    return mixed(sums + mixed(place[first] + ODD[3 + band % 5]))
+    return mixed(np.add.reduceat(content, first) + mixed(place[first] + ODD[3 + band % 5]))
 
 
 def _parse(docs: DataFrame, words: int) -> DataFrame:
@@ -119,7 +140,7 @@ def _parse(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(parse, "key long, size long, code long")
 
 
-def _signature_rows(docs: DataFrame, words: int, common: np.ndarray, threshold: float) -> DataFrame:
+def _signature_rows(docs: DataFrame, words: int, common: Common, threshold: float) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes, signed = [], []
@@ -134,8 +155,18 @@ def _signature_rows(docs: DataFrame, words: int, common: np.ndarray, threshold:
     return docs.select("text").mapInPandas(sign, "signature long, code long")
 
 
+def _with_maps(rows: DataFrame, words: int) -> DataFrame:
+    """``code, size, text`` with the set's ``bits``."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(bits=[bit_map(shingle_set(text, words)) for text in batch["text"]])
+
+    return rows.select("code", "size", "text").mapInPandas(add, "code long, size long, text string, bits array<long>")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (codes ``a``, ``b``) whose sets are similar enough."""
+    """Those of ``pairs`` (codes ``a``, ``b``) whose sets are similar enough. Bit maps rule out
+    most others before texts are fetched."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, left = None, None
         for batch in batches:
@@ -148,12 +179,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
                 linked.append(both >= threshold * (len(left) + len(right) - both) - 1e-9)
             yield batch.loc[linked, ["a", "b"]]
 
-    left = texts.select(F.col("code").alias("a"), F.col("text").alias("text_a"), F.col("size").alias("size_a"))
-    right = texts.select(F.col("code").alias("b"), F.col("text").alias("text_b"), F.col("size").alias("size_b"))
-    near = pairs.join(texts.select(F.col("code").alias("a"), F.col("size").alias("sa")), "a").join(
-        texts.select(F.col("code").alias("b"), F.col("size").alias("sb")), "b"
-    ).where(F.least("sa", "sb") >= F.greatest("sa", "sb") * threshold - 1e-9).select("a", "b")
-    rows = near.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+    def side(name: str, *columns: str) -> DataFrame:
+        return texts.select(F.col("code").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    bits = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    near = pairs.join(side("a", "size", "bits"), "a").join(side("b", "size", "bits"), "b")
+    near = written(near.where(differing <= allowed).select("a", "b"), "near_pairs")
+    rows = near.join(side("b", "text"), "b").join(side("a", "text"), "a").select("a", "b", "text_a", "text_b")
     return written(rows.mapInPandas(check, "a long, b long"), "similar_pairs")
 
 
@@ -171,37 +205,38 @@ def similarity_components(
     members = parsed.where("key is not null")
     n_texts = members.count()
     often = parsed.where("key is null").groupBy("code").agg(F.sum("size").alias("times"))
-    often = often.where(F.col("times") * COMMON_ONE_IN >= n_texts).select("code").toPandas()["code"]
-    common = np.sort(often.to_numpy(np.int64).view(np.uint64))
+    often = often.where(F.col("times") * COMMON_ONE_IN >= n_texts).toPandas()
+    hashes = often["code"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    common = Common(hashes[order], np.log2(often["times"].to_numpy(float)[order]).astype(np.int64))
 
     classes = members.where("size > 0").groupBy("code").agg(F.min("key").alias("key"), F.first("size").alias("size"))
     signed = _signature_rows(rows, words, common, threshold).groupBy("signature", "code").agg(F.lit(1).alias("one"))
     signed = signed.select("signature", "code")
     same = Window.partitionBy("signature")
-    shared = signed.withColumn("hub", F.min("code").over(same)).withColumn("last", F.max("code").over(same))
-    shared = written(shared.where("hub != last").drop("last"), "shared_signatures")
-
+    several = F.min("code").over(same) != F.max("code").over(same)
+    shared = written(signed.withColumn("_several", several).where("_several").drop("_several"), "shared_signatures")
     involved = classes.join(shared.select("code").distinct(), "code")
-    texts = written(involved.join(rows, "key").select("code", "size", "text"), "candidate_texts")
-    spokes = shared.where("code != hub").select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct()
-    links = _verified(spokes, texts, words, threshold)
-    found = written(connected_components(links), "components")
-
-    grouped = shared.join(found, F.col("code") == F.col("node"), "left").select(
-        "signature", "code", "hub", F.coalesce("root", "code").alias("root")
-    )
-    hubs = found.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    texts = written(_with_maps(involved.join(rows.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")), words),
+                    "candidate_texts")
+
+    links = texts.select(F.col("code").alias("a"), F.col("code").alias("b"))
+    found = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    for turn in range(ROUNDS):
+        grouped = shared.join(found, F.col("code") == F.col("node")).select("signature", "code", "root")
+        chosen = F.min(F.struct(F.xxhash64(F.lit(turn), "code"), "code", "root")).over(same)
+        spokes = grouped.withColumn("hub", chosen).where("root != hub.root")
+        spokes = spokes.select(F.col("hub.code").alias("a"), F.col("code").alias("b")).distinct()
+        links = links.union(_verified(spokes, texts, words, threshold))
+        found = written(connected_components(links), "components")
     grouped = written(
-        grouped.join(hubs, "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub")), "grouped_signatures"
-    )
-    apart = grouped.where("root != hub_root").select("signature", F.col("code").alias("b"), F.col("root").alias("root_b"))
-    rest = (
-        apart.join(grouped.select("signature", F.col("code").alias("a"), "root", "hub"), "signature")
-        .where("root != root_b and a != hub")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        shared.join(found, F.col("code") == F.col("node")).select("signature", "code", "root"), "grouped_signatures"
     )
-    links = links.union(_verified(rest, texts, words, threshold))
+    apart = grouped.groupBy("signature").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other")
+    apart = written(grouped.join(apart.select("signature"), "signature"), "unconnected_groups")
+    other = apart.select("signature", F.col("code").alias("b"), F.col("root").alias("root_b"))
+    rest = apart.withColumnRenamed("code", "a").join(other, "signature").where("a < b and root != root_b")
+    links = links.union(_verified(rest.select("a", "b").distinct(), texts, words, threshold))
     found = connected_components(links)
 
     by_class = classes.join(found, F.col("code") == F.col("node"), "left").select(
