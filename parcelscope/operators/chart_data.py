@@ -43,7 +43,8 @@ def histogram(df: DataFrame, column: str, hue: str | None = None, bins: int | No
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     group_cols = [hue] if hue else []
     if not n:
-        return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, n bigint")
+        counts = "cast(null as int) bin", "cast(null as double) lower", "cast(null as double) upper", "0L n"
+        return df.selectExpr(*group_cols, *counts).limit(0)
     iqr = quart["_q"][1] - quart["_q"][0]
     b = bins or histogram_bins(n, lo, hi, iqr)
     step = (hi - lo) / b

@@ -9,6 +9,7 @@ is one aggregate with ``k`` result rows; only the ``k × d`` centres reach the d
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -96,7 +97,6 @@ def fit_kmeans(
     seed: int = 739,
     max_iter: int = 300,
     restarts: int = 1,
-    refine_steps: int = 50,
 ) -> KMeansResult:
     """Fit Euclidean k-means with MLlib, keep the lowest-cost of ``restarts`` fits, then
     number centres by sorting them (feature by feature) and refine to a fixed point.
@@ -122,8 +122,7 @@ def fit_kmeans(
                 best, best_cost = model, cost
         centres = sorted([list(map(float, c)) for c in best.clusterCenters()])
 
-        steps = 0
-        for steps in range(1, refine_steps + 1):
+        for steps in itertools.count(1):
             rows = _centre_stats(points, features, centres, "_c")
             means = {r["_c"]: [r[f"_m{i}"] for i in range(len(features))] for r in rows}
             new = [means.get(i, centres[i]) for i in range(len(centres))]
@@ -138,17 +137,20 @@ def fit_kmeans(
 
 def elbow(
     df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 20), seed: int = 739,
-    max_iter: int = 20,
+    max_iter: int = 1000,
 ) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares for each ``k`` (MLlib's training cost), on one
-    persisted copy of the feature vectors."""
+    """Within-cluster sum of squares for each ``k`` after MLlib's fit has come to
+    rest, so that its training cost is that of the returned centres; on one persisted copy of
+    the feature vectors. A fit still moving after ``max_iter`` steps is an error."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
         df.select(*[F.col(f).cast("double").alias(f) for f in features])
     ).select("_features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for k in ks:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features").fit(assembled)
+            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(assembled)
+            if model.summary.numIter >= max_iter:
+                raise ValueError(f"k-means with k = {k} has not converged in {max_iter} steps")
             out.append((int(k), float(model.summary.trainingCost)))
         return out
     finally:

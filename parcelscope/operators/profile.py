@@ -80,7 +80,10 @@ def grouped_exact_quantiles(
     stats = projected.groupBy(*keys).agg(
         F.count("_x").alias("_n"),
         F.percentile_approx("_x", bracket_probs, accuracy).alias("_b"),
+        F.min("_x").alias("_min"), F.max("_x").alias("_max"),
     )
+    # In a small group the margin is less than two ranks: its whole range is the bracket.
+    small = F.col("_n") * margin < 2
     # One row per group: targets, brackets and interpolation weights.
     targets = stats.where(F.col("_n") > 0).select(
         *keys,
@@ -90,8 +93,8 @@ def grouped_exact_quantiles(
                 F.floor(F.lit(p) * (F.col("_n") - 1)).cast("long").alias("klo"),
                 F.ceil(F.lit(p) * (F.col("_n") - 1)).cast("long").alias("khi"),
                 (F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias("frac"),
-                F.col("_b")[2 * i].alias("lo"),
-                F.col("_b")[2 * i + 1].alias("hi"),
+                F.when(small, F.col("_min")).otherwise(F.col("_b")[2 * i]).alias("lo"),
+                F.when(small, F.col("_max")).otherwise(F.col("_b")[2 * i + 1]).alias("hi"),
             ).alias(f"_t{i}")
             for i, p in enumerate(probs)
         ],
@@ -193,46 +196,11 @@ def _recompute_misses(out: DataFrame, base: DataFrame, keys: list[str], probs: l
     return good.unionByName(redo)
 
 
-# Inputs with at most this many rows take the one-pass exact ``percentile``: no group of
-# them can hold more, so a task never keeps more distinct values than this.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def fits_one_task(df: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> bool:
-    """True when ``df`` has at most ``max_group_rows`` rows (one count; on a Parquet scan
-    Spark answers it from file footers)."""
-    return df.count() <= max_group_rows
-
-
 def quantile_table(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float] = QUARTILES,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float] = QUARTILES
 ) -> DataFrame:
-    """``keys``, ``_n`` and exact quantiles ``_q`` per group, choosing the one-pass
-    aggregate for small inputs and the bracketed search otherwise."""
-    keys = list(keys)
-    if fits_one_task(df, max_group_rows):
-        x = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
-        return df.groupBy(*keys).agg(F.count(x).alias("_n"), exact_quantiles(x, probs).alias("_q"))
-    return grouped_exact_quantiles(df, keys, value, probs)
-
-
-def summary_aggs(x: Column) -> list[Column]:
-    """count, mean, sample std (null below 2 values), min, exact quartiles, max."""
-    q = exact_quantiles(x)
-    return [
-        F.count(x).alias("count"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).cast("double").alias("min"),
-        q.getItem(0).alias("q25"),
-        q.getItem(1).alias("q50"),
-        q.getItem(2).alias("q75"),
-        F.max(x).cast("double").alias("max"),
-    ]
+    """``keys``, ``_n`` and exact quantiles ``_q`` per group."""
+    return grouped_exact_quantiles(df, list(keys), value, probs)
 
 
 SUMMARY_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
@@ -245,52 +213,25 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per numeric column: ``column_name`` and the summary statistics.
 
-    Small inputs are summarised in one wide aggregate over all columns; large ones are
-    unpivoted to ``(column_name, value)`` and summarised per column name, so quantiles
-    take the bracketed path. NaN counts as missing.
+    The columns are unpivoted to ``(column_name, value)`` and summarised per column name.
+    NaN counts as missing.
     """
     columns = list(columns or numeric_columns(df))
-    if not fits_one_task(df):
-        stack = ", ".join(f"'{c}', cast({c} as double)" for c in columns)
-        long = df.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, value)")
-        return describe_by_group(long, "column_name", "value", drop_null_groups=False, large=True)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = clean_float(df, c).cast("double")
-        parts = summary_aggs(x)
-        aggs += [p.alias(f"{s}_{i}") for p, s in zip(parts, SUMMARY_COLUMNS)]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            *[F.col(f"{s}_{i}").alias(s) for s in SUMMARY_COLUMNS],
-        )
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(F.inline(F.array(*structs))).select(
-        "column_name",
-        F.col("count").cast("long").alias("count"),
-        *[F.col(s).cast("double").alias(s) for s in SUMMARY_COLUMNS[1:]],
-    )
+    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in columns)
+    long = df.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, value)")
+    return describe_by_group(long, "column_name", "value", drop_null_groups=False)
 
 
 def describe_by_group(
-    df: DataFrame, group: str, value: str, drop_null_groups: bool = True, large: bool | None = None
+    df: DataFrame, group: str, value: str, drop_null_groups: bool = True
 ) -> DataFrame:
     """Summary statistics of ``value`` per ``group`` level (null group dropped by default).
 
-    A small input is one aggregate; a large one joins the per-group moments with the
-    bracketed exact quantiles, so a group holding a third of the rows is never gathered
+    The per-group moments are joined with the bracketed exact quantiles, so a group holding a third of the rows is never gathered
     into one task.
     """
     src = df.where(F.col(group).isNotNull()) if drop_null_groups else df
     x = clean_float(df, value).cast("double")
-    if large is None:
-        large = not fits_one_task(src)
-    if not large:
-        return src.groupBy(group).agg(*summary_aggs(x)).select(
-            group, F.col("count").cast("long").alias("count"), *SUMMARY_COLUMNS[1:]
-        )
     moments = src.groupBy(group).agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).cast("double").alias("min"), F.max(x).cast("double").alias("max"),

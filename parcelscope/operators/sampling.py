@@ -67,7 +67,10 @@ def hash_order_key(key: Column, seed: int, mix: Column) -> Column:
     2654435761 is the golden-ratio multiplier of Knuth's multiplicative hashing; it
     spreads consecutive keys over the 32-bit range.
     """
-    return F.pmod((key + F.lit(seed)) * F.lit(2654435761) + mix, F.lit(4294967296))
+    low = F.pmod(key + F.lit(seed), F.lit(4294967296))
+    # The product modulo 2^32 from two 16-bit halves, so that it never overflows.
+    upper = F.pmod(F.shiftright(low, 16) * F.lit(2654435761), F.lit(65536)) * F.lit(65536)
+    return F.pmod(upper + F.pmod(low, F.lit(65536)) * F.lit(2654435761) + mix, F.lit(4294967296))
 
 
 def three_way_sizes(n: Column, first: float = 0.8, second: float = 0.7) -> tuple[Column, Column]:

@@ -47,16 +47,14 @@ def latest_date_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale record (copies collapsed) joined to its parcel's property row.
 
-    The join shuffles both sides by parcel; deduplicating on (parcelid, id) afterwards
-    reuses that partitioning, and adaptive execution splits the master parcel's skewed
-    partition.
+    Copies collapse by id before the join, so both sides of the join are plain shuffles by
+    parcel and adaptive execution can split the partition of a parcel with very many sales.
     """
-    preds = T.read_predictions(spark, data_dir)
+    preds = J.dedupe_copies(T.read_predictions(spark, data_dir), "id")
     props = T.read_properties(spark, data_dir).select(
         "parcelid", F.col("id").alias("property_id"), "regionidzip", "propertylandusetypeid", "taxvaluedollarcnt"
     )
-    joined = J.entity_join(preds, props, "parcelid")
-    return J.dedupe_copies(joined, "id", colocate=["parcelid"]).select(
+    return J.entity_join(preds, props, "parcelid").select(
         "id", "parcelid", "transactiondate", "logerror", "property_id", "regionidzip",
         "propertylandusetypeid", "taxvaluedollarcnt",
     )
@@ -470,9 +468,11 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.any_value("logerror").alias("logerror"),
         F.count(F.lit(1)).cast("int").alias("copies"),
     )
-    # Distinct keys: a repeated property row never repeats a record. The aggregate's
-    # shuffle on parcelid is the one the join needs, so it adds no exchange.
-    known = T.read_properties(spark, data_dir).select("parcelid").distinct().withColumn("_known", F.lit(True))
+    path = st.output_dir("quarantine_bad_records")
+    # Distinct keys: a repeated property row never repeats a record. They are written first
+    # so that the join shuffles both sides itself and can split a parcel with very many sales.
+    T.read_properties(spark, data_dir).select("parcelid").distinct().write.mode("overwrite").parquet(path + "_parcels")
+    known = spark.read.parquet(path + "_parcels").withColumn("_known", F.lit(True))
     joined = records.join(known, on="parcelid", how="left")
     status = (
         F.when(F.col("parcelid").isNull(), F.lit("null_parcelid"))
@@ -481,7 +481,6 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("valid"))
     )
     out = joined.select("id", "parcelid", "transactiondate", "logerror", "copies", status.alias("status"))
-    path = st.output_dir("quarantine_bad_records")
     out.write.mode("overwrite").partitionBy("status").parquet(path)
     written = spark.read.parquet(path)
     written.where(F.col("status") == "valid").drop("status").write.mode("overwrite").parquet(path + "_valid")

@@ -108,6 +108,7 @@ def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     restart from the checkpoint (nothing is processed twice), and return the table."""
     table_dir = run_dir(spark, "stream_latest_transactions")
     checkpoint = join_path(table_dir, "_checkpoint")
-    glob = "predictions_2017*"
-    run_latest_stream(spark, data_dir, table_dir, checkpoint, glob)
-    return run_latest_stream(spark, data_dir, table_dir, checkpoint, glob)
+    # A pattern: a stream accepts a table that is a single file only by pattern.
+    source = join_path(data_dir, "predictions_2017.parque[t]")
+    run_latest_stream(spark, source, table_dir, checkpoint)
+    return run_latest_stream(spark, source, table_dir, checkpoint)

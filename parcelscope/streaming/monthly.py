@@ -71,6 +71,7 @@ def stream_monthly_error_by_county(spark: SparkSession, data_dir: str) -> DataFr
     table_dir = run_dir(spark, "stream_monthly_error_by_county")
     props = T.read_properties(spark, data_dir)
     checkpoint = join_path(table_dir, "_checkpoint")
-    glob = "predictions_2017*"
-    run_monthly_stream(spark, data_dir, props, table_dir, checkpoint, glob)
-    return run_monthly_stream(spark, data_dir, props, table_dir, checkpoint, glob)
+    # A pattern: a stream accepts a table that is a single file only by pattern.
+    source = join_path(data_dir, "predictions_2017.parque[t]")
+    run_monthly_stream(spark, source, props, table_dir, checkpoint)
+    return run_monthly_stream(spark, source, props, table_dir, checkpoint)

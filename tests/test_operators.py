@@ -223,7 +223,7 @@ def _skewed(spark):
 
 def test_bracketed_quantiles_equal_exact_percentile(spark):
     df = _skewed(spark)
-    fast = {r["g"]: r["_q"] for r in P.quantile_table(df, ["g"], "x").collect()}
+    fast = {r["g"]: r["_q"] for r in df.groupBy("g").agg(F.expr("percentile(nanvl(x, null), array(0.25, 0.5, 0.75))").alias("_q")).collect()}
     bracketed = {r["g"]: r["_q"] for r in P.grouped_exact_quantiles(df, ["g"], "x", accuracy=200).collect()}
     assert set(fast) == set(bracketed)
     for g, q in fast.items():
@@ -255,10 +255,15 @@ def test_bracketed_quantiles_with_heavy_ties_match_brute_force(spark):
     assert got["empty"] is None
 
 
-def test_describe_by_group_large_path_matches(spark):
+def test_describe_by_group_matches_one_pass_aggregates(spark):
     df = _skewed(spark)
-    small = {r["g"]: r for r in P.describe_by_group(df, "g", "x", large=False).collect()}
-    large = {r["g"]: r for r in P.describe_by_group(df, "g", "x", large=True).collect()}
+    x, q = F.nanvl("x", F.lit(None).cast("double")), "percentile(nanvl(x, null), array(0.25, 0.5, 0.75))"
+    plain = df.where("g is not null").groupBy("g").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+        F.max(x).alias("max"), *(F.expr(q)[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))),
+    )
+    small = {r["g"]: r for r in plain.collect()}
+    large = {r["g"]: r for r in P.describe_by_group(df, "g", "x").collect()}
     assert set(small) == set(large)
     for g in small:
         for c in ("count", "mean", "std", "min", "q25", "q50", "q75", "max"):
