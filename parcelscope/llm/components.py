@@ -18,6 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     nodes = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "node")
     edges = written(_ordered(links), "links")
+    before = _digest(edges)
     while True:
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -26,13 +27,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         after = written(_ordered(smaller.union(smallest.select("a", F.col("m").alias("b")))), "links")
-        if _digest(after) == _digest(edges):
+        now = _digest(after)
+        if now == before:
             break
-        edges = after
+        edges, before = after, now
     roots = edges.groupBy("a").agg(F.min("b").alias("root"))
     return nodes.join(roots, F.col("node") == F.col("a"), "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
+def merged_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (``node, root``) after further ``links`` between its nodes.
+
+    Only links between different components count, so the graph to solve is one of
+    components, which shrinks as more of them are joined.
+    """
+    start = found.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+    end = found.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+    between = links.join(start, "a").join(end, "b").where("root_a != root_b")
+    between = written(between.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "component_links")
+    if between.isEmpty():
+        return found
+    joined = connected_components(between).select(F.col("node").alias("_old"), F.col("root").alias("_new"))
+    return found.join(joined, F.col("root") == F.col("_old"), "left").select(
+        "node", F.coalesce("_new", "root").alias("root")
+    )
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, from its larger node ``a`` to its smaller node ``b``."""
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

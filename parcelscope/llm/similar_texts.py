@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.llm.components import connected_components
+from parcelscope.llm.components import merged_components
 from parcelscope.llm.storage import written
 
 # Shingles in at least one of this many texts are common; there are at most this many times
@@ -220,15 +220,13 @@ def similarity_components(
     texts = written(_with_maps(involved.join(rows.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")), words),
                     "candidate_texts")
 
-    links = texts.select(F.col("code").alias("a"), F.col("code").alias("b"))
-    found = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    found = texts.select(F.col("code").alias("node"), F.col("code").alias("root"))
     for turn in range(ROUNDS):
         grouped = shared.join(found, F.col("code") == F.col("node")).select("signature", "code", "root")
         chosen = F.min(F.struct(F.xxhash64(F.lit(turn), "code"), "code", "root")).over(same)
         spokes = grouped.withColumn("hub", chosen).where("root != hub.root")
         spokes = spokes.select(F.col("hub.code").alias("a"), F.col("code").alias("b")).distinct()
-        links = links.union(_verified(spokes, texts, words, threshold))
-        found = written(connected_components(links), "components")
+        found = written(merged_components(found, _verified(spokes, texts, words, threshold)), "components")
     grouped = written(
         shared.join(found, F.col("code") == F.col("node")).select("signature", "code", "root"), "grouped_signatures"
     )
@@ -236,8 +234,7 @@ def similarity_components(
     apart = written(grouped.join(apart.select("signature"), "signature"), "unconnected_groups")
     other = apart.select("signature", F.col("code").alias("b"), F.col("root").alias("root_b"))
     rest = apart.withColumnRenamed("code", "a").join(other, "signature").where("a < b and root != root_b")
-    links = links.union(_verified(rest.select("a", "b").distinct(), texts, words, threshold))
-    found = connected_components(links)
+    found = merged_components(found, _verified(rest.select("a", "b").distinct(), texts, words, threshold))
 
     by_class = classes.join(found, F.col("code") == F.col("node"), "left").select(
         "code", "key", F.coalesce("root", "code").alias("root")

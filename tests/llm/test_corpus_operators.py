@@ -24,7 +24,7 @@ from parcelscope.llm import (
     sharding,
     similar_texts,
 )
-from parcelscope.llm.components import connected_components
+from parcelscope.llm.components import connected_components, merged_components
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 
@@ -208,3 +208,13 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (201, 200)], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(links).collect()}
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 200: 200, 201: 200}
+
+
+def test_further_links_merge_components(spark):
+    found = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6)], "node long, root long")
+    # One link within a component, a chain over three of them, and a repeated link.
+    links = spark.createDataFrame([(2, 1), (4, 2), (5, 4), (4, 5)], "a long, b long")
+    got = {r["node"]: r["root"] for r in merged_components(found, links).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6}
+    same = {r["node"]: r["root"] for r in merged_components(found, links.limit(0)).collect()}
+    assert same == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
