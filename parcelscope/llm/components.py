@@ -10,29 +10,25 @@ from parcelscope.llm.storage import written
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (columns ``a`` and ``b``): the smallest node
-    that it is connected with.
+    that it is connected with. Self-links are allowed and keep a node in the result.
 
     Each round points the neighbours of a node at the smallest among them, first the larger
-    neighbours, then the smaller ones with the node itself, until nothing changes. Paths
-    shrink by half or more per round. Self-links are allowed and keep a node in the result.
+    neighbours, then the smaller ones with the node itself, until every component is a star
+    around its smallest node. Paths shrink by half or more per round.
     """
-    nodes = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "node")
-    edges = written(_ordered(links), "links")
-    before = _digest(edges)
-    while True:
+    given = written(_ordered(links), "links")
+    edges = given.where("a != b")
+    while not _only_stars(edges):
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = written(_ordered(larger), "links")
+        larger = written(_ordered(larger.where("a != b")), "links")
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        after = written(_ordered(smaller.union(smallest.select("a", F.col("m").alias("b")))), "links")
-        now = _digest(after)
-        if now == before:
-            break
-        edges, before = after, now
-    roots = edges.groupBy("a").agg(F.min("b").alias("root"))
-    return nodes.join(roots, F.col("node") == F.col("a"), "left").select("node", F.coalesce("root", "node").alias("root"))
+        smaller = smaller.union(smallest.select("a", F.col("m").alias("b"))).where("a != b")
+        edges = written(_ordered(smaller), "links")
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    return nodes.join(edges, F.col("node") == F.col("a"), "left").select("node", F.coalesce("b", "node").alias("root"))
 
 
 def merged_components(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,9 +40,7 @@ def merged_components(found: DataFrame, links: DataFrame) -> DataFrame:
     start = found.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
     end = found.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
     between = links.join(start, "a").join(end, "b").where("root_a != root_b")
-    between = written(between.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "component_links")
-    if between.isEmpty():
-        return found
+    between = between.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
     joined = connected_components(between).select(F.col("node").alias("_old"), F.col("root").alias("_new"))
     return found.join(joined, F.col("root") == F.col("_old"), "left").select(
         "node", F.coalesce("_new", "root").alias("root")
@@ -55,9 +49,13 @@ def merged_components(found: DataFrame, links: DataFrame) -> DataFrame:
 
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, from its larger node ``a`` to its smaller node ``b``."""
-    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _digest(edges: DataFrame) -> tuple:
-    hashed = F.xxhash64("a", "b")
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 20))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each larger node has one link and none of them is the smaller node of another."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("larger"), F.lit(0).alias("smaller")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("larger").alias("larger"), F.max("smaller").alias("smaller"))
+    return counts.where("larger > 1 or larger = 1 and smaller = 1").isEmpty()
