@@ -11,8 +11,9 @@ candidates.
 
 Equal sets are one class throughout. Classes that share a signature are compared with one of
 them, twice with a different one, and only classes which that leaves unconnected
-are compared with each other. A group of near copies so costs a few comparisons per member,
-and no link between groups is lost.
+are compared with each other, by bit maps in blocks of bounded size that return just the
+pairs which may be similar. A group of near copies so costs a few comparisons of texts per
+member, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ SMALL_SET = 64
 ROUNDS = 2
 # Buckets of the bit map that tells very different sets apart without their texts.
 BUCKET_BITS = 11
+# Classes of a group that are compared with as many others at a time.
+BLOCK = 1000
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
                 0xC4CEB9FE1A85EC53, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
@@ -142,13 +145,16 @@ def _parse(docs: DataFrame, words: int) -> DataFrame:
 
 def _signature_rows(docs: DataFrame, words: int, common: Common, threshold: float) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = set()
         for batch in batches:
             codes, signed = [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
-                if len(shingles):
+                code = set_code(shingles)
+                if len(shingles) and code not in done:
+                    done.add(code)
                     signed.append(signatures(shingles, common, threshold))
-                    codes.append(np.full(len(signed[-1]), set_code(shingles)))
+                    codes.append(np.full(len(signed[-1]), code))
             if signed:
                 yield pd.DataFrame({"signature": np.concatenate(signed).view(np.int64), "code": np.concatenate(codes)})
 
@@ -164,9 +170,69 @@ def _with_maps(rows: DataFrame, words: int) -> DataFrame:
     return rows.select("code", "size", "text").mapInPandas(add, "code long, size long, text string, bits array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (codes ``a``, ``b``) whose sets are similar enough. Bit maps rule out
-    most others before texts are fetched."""
+def _side(texts: DataFrame, name: str, *columns: str) -> DataFrame:
+    return texts.select(F.col("code").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+
+def _near(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (codes ``a``, ``b``) whose bit maps allow enough similarity."""
+    bits = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    near = pairs.join(_side(texts, "a", "size", "bits"), "a").join(_side(texts, "b", "size", "bits"), "b")
+    return near.where(differing <= allowed).select("a", "b")
+
+
+def _near_in_groups(grouped: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a group's classes (``group, code, root``) with different roots whose bit maps
+    allow enough similarity.
+
+    A group is cut into blocks, and each two blocks are compared in one cell of bounded size.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            cell = rows[["group", "low", "high"]].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (cell[1:] != cell[:-1]).any(axis=1)])
+            rest = rows.iloc[starts[-1] :]
+            yield from near_pairs(rows, starts)
+        if rest is not None:
+            yield from near_pairs(rest, np.array([0, len(rest)]))
+
+    def near_pairs(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[pd.DataFrame]:
+        code, root, size, block, low, high = (
+            rows[c].to_numpy() for c in ("code", "root", "size", "block", "low", "high")
+        )
+        bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
+        a, b = [], []
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            at = np.arange(start, end)
+            left, right = at[block[at] == low[start]], at[block[at] == high[start]]
+            for i in left:
+                others = right[(root[right] != root[i]) & ((code[right] > code[i]) | (low[start] != high[start]))]
+                differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
+                allowed = (size[others] + size[i]) * ((1 - threshold) / (1 + threshold)) + 1e-6
+                near = others[differing <= allowed]
+                a.append(np.full(len(near), code[i]))
+                b.append(code[near])
+        if a:
+            a, b = np.concatenate(a), np.concatenate(b)
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("group")) / BLOCK)
+    rows = grouped.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select(
+        "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "code", "root"
+    )
+    cells = rows.join(texts.select("code", "size", "bits"), "code").repartition("group", "low", "high")
+    cells = cells.sortWithinPartitions("group", "low", "high")
+    return cells.mapInPandas(compare, "a long, b long").distinct()
+
+
+def _similar(near: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Those pairs whose sets are similar enough. Only texts of the pairs are fetched."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, left = None, None
         for batch in batches:
@@ -179,15 +245,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
                 linked.append(both >= threshold * (len(left) + len(right) - both) - 1e-9)
             yield batch.loc[linked, ["a", "b"]]
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return texts.select(F.col("code").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-
-    bits = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    near = pairs.join(side("a", "size", "bits"), "a").join(side("b", "size", "bits"), "b")
-    near = written(near.where(differing <= allowed).select("a", "b"), "near_pairs")
-    rows = near.join(side("b", "text"), "b").join(side("a", "text"), "a").select("a", "b", "text_a", "text_b")
+    near = written(near, "near_pairs")
+    left = _side(texts, "a", "text").join(near.select("a").distinct(), "a", "left_semi")
+    rows = near.join(_side(texts, "b", "text"), "b").join(left, "a").select("a", "b", "text_a", "text_b")
     return written(rows.mapInPandas(check, "a long, b long"), "similar_pairs")
 
 
@@ -211,30 +271,31 @@ def similarity_components(
     common = Common(hashes[order], np.log2(often["times"].to_numpy(float)[order]).astype(np.int64))
 
     classes = members.where("size > 0").groupBy("code").agg(F.min("key").alias("key"), F.first("size").alias("size"))
-    signed = _signature_rows(rows, words, common, threshold).groupBy("signature", "code").agg(F.lit(1).alias("one"))
-    signed = signed.select("signature", "code")
+    signed = _signature_rows(rows, words, common, threshold).repartition("signature")
+    signed = signed.groupBy("signature", "code").agg(F.lit(1).alias("one"))
     same = Window.partitionBy("signature")
     several = F.min("code").over(same) != F.max("code").over(same)
-    shared = written(signed.withColumn("_several", several).where("_several").drop("_several"), "shared_signatures")
-    involved = classes.join(shared.select("code").distinct(), "code")
-    texts = written(_with_maps(involved.join(rows.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")), words),
-                    "candidate_texts")
+    # Groups of the same classes have the same number and are kept once.
+    shared = signed.select("code", several.alias("several"), F.bit_xor("code").over(same).alias("group"))
+    shared = written(shared.where("several").select("group", "code").distinct(), "groups")
+    involved = written(classes.join(shared.select("code").distinct(), "code"), "candidates")
+    texts = involved.join(rows.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key"))
+    texts = written(_with_maps(texts, words), "candidate_texts")
 
     found = texts.select(F.col("code").alias("node"), F.col("code").alias("root"))
     for turn in range(ROUNDS):
-        grouped = shared.join(found, F.col("code") == F.col("node")).select("signature", "code", "root")
-        chosen = F.min(F.struct(F.xxhash64(F.lit(turn), "code"), "code", "root")).over(same)
+        grouped = shared.join(found, F.col("code") == F.col("node")).select("group", "code", "root")
+        chosen = F.min(F.struct(F.xxhash64(F.lit(turn), "code"), "code", "root")).over(Window.partitionBy("group"))
         spokes = grouped.withColumn("hub", chosen).where("root != hub.root")
         spokes = spokes.select(F.col("hub.code").alias("a"), F.col("code").alias("b")).distinct()
-        found = written(merged_components(found, _verified(spokes, texts, words, threshold)), "components")
-    grouped = written(
-        shared.join(found, F.col("code") == F.col("node")).select("signature", "code", "root"), "grouped_signatures"
-    )
-    apart = grouped.groupBy("signature").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other")
-    apart = written(grouped.join(apart.select("signature"), "signature"), "unconnected_groups")
-    other = apart.select("signature", F.col("code").alias("b"), F.col("root").alias("root_b"))
-    rest = apart.withColumnRenamed("code", "a").join(other, "signature").where("a < b and root != root_b")
-    found = merged_components(found, _verified(rest.select("a", "b").distinct(), texts, words, threshold))
+        linked = _similar(_near(spokes, texts, threshold), texts, words, threshold)
+        found = written(merged_components(found, linked), "components")
+    grouped = shared.join(found, F.col("code") == F.col("node")).select("group", "code", "root")
+    whole = Window.partitionBy("group")
+    apart = grouped.withColumn("apart", F.min("root").over(whole) != F.max("root").over(whole)).where("apart")
+    apart = written(apart.drop("apart"), "unconnected_groups")
+    linked = _similar(_near_in_groups(apart, texts, threshold), texts, words, threshold)
+    found = merged_components(found, linked)
 
     by_class = classes.join(found, F.col("code") == F.col("node"), "left").select(
         "code", "key", F.coalesce("root", "code").alias("root")

@@ -189,7 +189,8 @@ def test_page_text(spark):
     assert got == {1: "One & only text here", 2: "Two", 3: "T\nSite name", 4: "", 5: ""}
 
 
-def test_similar_texts(docs, texts):
+def linked_by_brute_force(texts):
+    """Per id: size of the set of five-word shingles, smallest id reachable by links."""
     sets = {}
     for i, text in texts.items():
         w = (text or "").lower().split()
@@ -200,8 +201,29 @@ def test_similar_texts(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {i: new if r == old else r for i, r in root.items()}
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def test_similar_texts(docs, texts):
     got = similar_texts.similarity_components(docs, "doc_id", F.col("text")).collect()
-    assert {r["doc_id"]: (r["size"], r["component"]) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
+    assert {r["doc_id"]: (r["size"], r["component"]) for r in got} == linked_by_brute_force(texts)
+
+
+def test_group_of_near_copies_compared_in_blocks(spark, monkeypatch):
+    """Copies around the threshold of similarity, in more blocks than one and without hubs."""
+    monkeypatch.setattr(similar_texts, "BLOCK", 7)
+    monkeypatch.setattr(similar_texts, "ROUNDS", 0)
+    draw, texts = random.Random(5), {}
+    for i in range(60):
+        words = [f"w{n}" for n in range(120)]
+        for _ in range(i % 5):
+            words[draw.randrange(120)] = f"x{draw.randrange(4)}"
+        texts[i] = " ".join(words)
+    expected = linked_by_brute_force(texts)
+    assert 2 < len({root for _, root in expected.values()}) < 50
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = similar_texts.similarity_components(df, "doc_id", F.col("text")).collect()
+    assert {r["doc_id"]: (r["size"], r["component"]) for r in got} == expected
 
 
 def test_components_of_a_long_path(spark):
