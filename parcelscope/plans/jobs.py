@@ -553,44 +553,45 @@ def ttest_by_cluster_greater(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per clustering and cluster: size and share, county mix, outlier rate, logerror
-    quartiles, mean value and age, and the one-sided logerror t-test."""
+    """Per clustering and cluster: size and share, county mix, outlier rate, and for log
+    error, assessed value and year built the mean, the quartiles and the one-sided t-test
+    against all other clusters."""
     st = _study(spark, data_dir)
     labelled = _labelled_train(st)
     path = st.output_dir("cluster_profile_train")
     labelled.write.mode("overwrite").parquet(path)
     labelled = spark.read.parquet(path)
+    measures = ("logerror", "taxvaluedollarcnt", "yearbuilt")
     frames = []
     for label in ("cluster", "cluster_geo"):
         keyed = labelled.withColumn("cluster", F.col(label))
-        quart = P.quantile_table(keyed, ["cluster"], "logerror", (0.25, 0.5, 0.75)).select("cluster", "_q")
         prof = keyed.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(F.col("county").eqNullSafe("Los Angeles").cast("double")).alias("share_los_angeles"),
             F.avg(F.col("county").eqNullSafe("Orange").cast("double")).alias("share_orange"),
             F.avg(F.col("county").eqNullSafe("Ventura").cast("double")).alias("share_ventura"),
             F.avg(F.col("is_outlier").cast("double")).alias("outlier_share"),
-            F.avg("logerror").alias("mean_logerror"),
-            F.avg("taxvaluedollarcnt").alias("mean_taxvaluedollarcnt"),
-            F.avg("yearbuilt").alias("mean_yearbuilt"),
-        ).join(quart, on="cluster", how="left")
-        total = F.sum("n").over(Window.partitionBy(F.lit(0)))
-        prof = prof.select(
-            F.lit(label).alias("clustering"), "cluster", "n",
-            (F.col("n") / total).alias("share"),
-            "share_los_angeles", "share_orange", "share_ventura", "outlier_share", "mean_logerror",
-            F.col("_q")[0].alias("q1_logerror"), F.col("_q")[1].alias("median_logerror"),
-            F.col("_q")[2].alias("q3_logerror"), "mean_taxvaluedollarcnt", "mean_yearbuilt",
-        )
-        tests = ST.ttest_by_category(labelled, [label], ["logerror"], st.params.alpha, "greater").select(
-            F.col("category_value").cast("int").alias("cluster"),
-            F.col("t_stat").alias("t_stat_logerror"),
-            F.col("p_value").alias("p_value_logerror"),
-            F.col("reject_null").alias("greater_logerror"),
+            *(F.avg(m).alias(f"mean_{m}") for m in measures),
         )
-        frames.append(prof.join(tests, on="cluster", how="left").select("clustering", *[
-            c for c in prof.columns if c != "clustering"
-        ], "t_stat_logerror", "p_value_logerror", "greater_logerror"))
+        total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+        prof = prof.withColumn("share", F.col("n") / total)
+        for m in measures:
+            quartiles = P.quantile_table(keyed, ["cluster"], m, (0.25, 0.5, 0.75)).select(
+                "cluster", *(F.col("_q")[i].alias(f"{q}_{m}") for i, q in enumerate(("q1", "median", "q3")))
+            )
+            prof = prof.join(quartiles, on="cluster", how="left")
+        tests = ST.ttest_by_category(labelled, [label], list(measures), st.params.alpha, "greater")
+        tests = tests.groupBy(F.col("category_value").cast("int").alias("cluster")).agg(*(
+            F.max(F.when(F.col("measure") == m, F.col(found))).alias(f"{name}_{m}")
+            for m in measures
+            for found, name in (("t_stat", "t_stat"), ("p_value", "p_value"), ("reject_null", "greater"))
+        ))
+        frames.append(prof.join(tests, on="cluster", how="left").select(
+            F.lit(label).alias("clustering"), "cluster", "n", "share",
+            "share_los_angeles", "share_orange", "share_ventura", "outlier_share",
+            *(f"{part}_{m}" for m in measures
+              for part in ("mean", "q1", "median", "q3", "t_stat", "p_value", "greater")),
+        ))
     return frames[0].unionByName(frames[1])
 
 

@@ -1,14 +1,16 @@
 """File and database sources and sinks: CSV, JDBC and a read-through cache.
 
-A cached acquire always reads back what it wrote, so a cache hit and a miss return the
-same types; the reader takes the declared schema instead of inferring one.
+A cached acquire always reads back what it wrote, with the schema stored beside it, so a
+cache hit and a miss return the same types.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelscope.session import join_path, path_exists
@@ -94,12 +96,19 @@ def cached_acquire(
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read-through cache: use the CSV folder at ``path`` if it is complete and no
-    refresh is forced; otherwise build the frame, save it there and read it back."""
+    refresh is forced; otherwise build the frame, save it there and read it back.
+
+    The frame's schema is kept in ``<path>.schema``. Only a CSV folder that was put there by
+    other means has none; its types are inferred unless ``schema`` is given."""
+    schema_path = path.rstrip("/") + ".schema"
     complete = path_exists(spark, join_path(path, "_SUCCESS"))
     if refresh or not complete:
         built = build()
         schema = schema or built.schema
+        # Stored before the data, so complete data always has its schema.
+        stored = spark.range(1).select(F.lit(schema.json()).alias("value"))
+        stored.write.mode("overwrite").text(schema_path)
         csv_sink(built, path)
-    elif schema is None:
-        return csv_scan(spark, path)
+    elif schema is None and path_exists(spark, join_path(schema_path, "_SUCCESS")):
+        schema = T.StructType.fromJson(json.loads(spark.read.text(schema_path, wholetext=True).first()[0]))
     return csv_scan(spark, path, schema=schema)

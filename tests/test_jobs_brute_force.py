@@ -436,3 +436,20 @@ def test_model_error_by_county_summarises_residuals(spark, sf001):
         assert got[key]["n"] == len(v)
         assert math.isclose(got[key]["mean_residual"], v.mean(), rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(got[key]["rmse"], math.sqrt((v ** 2).mean()), rel_tol=1e-9)
+
+
+def test_cluster_profile_matches_numpy(spark, sf001):
+    train = jobs._labelled_train(jobs._study(spark, sf001)).toPandas()
+    got = {(r["clustering"], r["cluster"]): r for r in jobs.cluster_profile(spark, sf001).collect()}
+    assert len(got) == sum(train[label].nunique() for label in ("cluster", "cluster_geo"))
+    for (label, cluster), row in got.items():
+        inside = train[label] == cluster
+        assert row["n"] == inside.sum() and math.isclose(row["share"], inside.mean())
+        for m in ("logerror", "taxvaluedollarcnt", "yearbuilt"):
+            x, others = train.loc[inside, m].astype(float), train.loc[~inside, m].astype(float)
+            quartiles = [row[f"{q}_{m}"] for q in ("q1", "median", "q3")]
+            assert np.allclose([row[f"mean_{m}"], *quartiles], [x.mean(), *np.percentile(x, [25, 50, 75])])
+            if len(x) > 1 and x.std() > 0:
+                t = (x.mean() - others.mean()) / (x.std() / math.sqrt(len(x)))
+                assert math.isclose(row[f"t_stat_{m}"], t, rel_tol=1e-6, abs_tol=1e-9)
+                assert row[f"greater_{m}"] == (t > 0 and row[f"p_value_{m}"] / 2 < 0.05)

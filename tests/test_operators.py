@@ -15,6 +15,7 @@ from parcelscope.operators import features as FE
 from parcelscope.operators import joins as J
 from parcelscope.operators import profile as P
 from parcelscope.operators import sampling as S
+from parcelscope.sources.files import cached_acquire
 
 
 def test_latest_per_key_keeps_ties_and_drops_nulls(spark):
@@ -311,3 +312,18 @@ def test_latest_per_key_lets_adaptive_execution_split_a_hot_key(spark):
     want = sorted(i for i, k, d in rows if d == latest[k])
     assert got == want
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_cached_acquire_returns_the_same_types_on_a_hit(spark, tmp_path):
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.createDataFrame([("010", 1, dt.date(2017, 1, 2)), (None, 2, None)], "code string, n int, day date")
+
+    path = str(tmp_path / "cache")
+    first, second = (cached_acquire(spark, build, path) for _ in range(2))
+    assert len(built) == 1 and first.schema == second.schema
+    assert sorted(second.collect(), key=lambda r: r["n"]) == [("010", 1, dt.date(2017, 1, 2)), (None, 2, None)]
+    cached_acquire(spark, build, path, refresh=True)
+    assert len(built) == 2
