@@ -180,6 +180,24 @@ def test_certified_cutoffs_need_enough_good_documents(spark):
     assert got["a"]["max_x"] == 0.02 and got["a"]["max_y"] == 0.1 and "b" not in got
 
 
+def test_rules_share_one_sequence_of_tests(spark):
+    """500 good documents certify cutoffs of all rules, and the order of the tests follows
+    the other documents: a cutoff that good documents exceed does not stop a useful one."""
+    good = [(s, 0.0, 0.3 if i % 20 == 0 else 0.0) for s in ("a", "b", None) for i in range(500)]
+    good += [("c", 0.0, 0.0)] * 430 + [("d", 0.0, 0.0)] * 200
+    other = [(s, 0.3, 0.0, True) for s in ("a", "b", None) for _ in range(50)]
+    other += [(s, 0.0, 0.3, False) for s in ("a", "b", None) for _ in range(20)]
+    signals = "stratum string, {} double, {} double"
+    cutoffs = {"x": [0.1, 0.5], "y": [0.1, 0.5]}
+    for x, y in (("x", "y"), ("y", "x")):
+        found = quality_rules.certified_cutoffs(
+            spark.createDataFrame(good, signals.format(x, y)), cutoffs,
+            others=spark.createDataFrame(other, signals.format(x, y) + ", bad boolean"),
+        )
+        got = {r["stratum"]: (r[f"max_{x}"], r[f"max_{y}"]) for r in found.collect()}
+        assert got == dict.fromkeys(("a", "b", None), (0.1, 0.5))
+
+
 def test_page_text(spark):
     page = "<html><nav>Menu</nav><div>Site name</div>{}<div class='comments'>Nice!</div><div>Contact us</div></html>"
     rows = [(1, "http://h/a/1", page.format("<p>One &amp; <b>only</b>\n text<br>here</p>")), (2, "http://h/a/2", page.format("<p>Two</p>")),
