@@ -1,7 +1,7 @@
 """Main text of web pages by differencing each page with its nearest neighbour by URL.
 
-Pages of a host are ordered by path, and each is compared with the neighbour whose path
-shares the longer beginning. Their text lines are aligned by longest common subsequence;
+Pages of a host are ordered by path, copies counted once, and each is compared with the
+neighbour whose path shares the longer beginning. Their text lines are aligned by longest common subsequence;
 shared lines are the site's template and are deleted. Two readings of the markup guard the
 result: lines of an article element are kept even where both pages carry them, because
 articles quote each other, and elements that say they are menus, adverts and the like are
@@ -156,15 +156,20 @@ def _main_text(pages: pd.Series, neighbours: pd.Series) -> pd.Series:
 def nearest_by_url(pages: DataFrame, key: str, url: Column, codes: Column) -> DataFrame:
     """``key, neighbour``: the codes of the page next to it in path order on the same host.
 
+    Pages of a host with equal codes take one place, that of their first path, and share
+    its neighbour, so that no page is compared with a copy of itself.
     Of the two neighbours the one with the longer common start of the path is taken, the
-    earlier one in a tie. A host's only page has none; pages without URL form one host.
+    earlier one in a tie. A host's only content has none; pages without URL form one host.
     """
     address = F.coalesce(F.regexp_replace(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://", ""), F.lit(""))
     rows = pages.select(
         key, F.lower(F.substring_index(address, "/", 1)).alias("host"),
         F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"), codes.alias("codes"),
     )
-    placed = written(with_positions(rows, [F.col("host"), F.col("path"), F.col(key)], "at", "pages"), "url_order")
+    rows = written(rows.withColumn("content", F.xxhash64("codes")), "page_codes")
+    distinct = rows.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("codes").alias("codes"))
+    order = [F.col("host"), F.col("path"), F.col("content")]
+    placed = written(with_positions(distinct, order, "at", "pages"), "url_order")
     beside = placed.select(
         F.explode(F.array(F.col("at") - 1, F.col("at") + 1)).alias("at"), F.col("at").alias("from"),
         F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("codes").alias("neighbour"),
@@ -175,7 +180,10 @@ def nearest_by_url(pages: DataFrame, key: str, url: Column, codes: Column) -> Da
         lambda n, i: F.when((n == i - 1) & (F.substring("path", i, F.lit(1)) == F.substring("_path", i, F.lit(1))), i)
         .otherwise(n),
     )
-    return near.groupBy(key).agg(F.max_by("neighbour", F.struct(same, -F.col("from"))).alias("neighbour"))
+    nearest = near.groupBy("host", "content").agg(
+        F.max_by("neighbour", F.struct(same, -F.col("from"))).alias("neighbour")
+    )
+    return rows.select(key, "host", "content").join(nearest, ["host", "content"]).select(key, "neighbour")
 
 
 def extracted(pages: DataFrame, key: str, url: Column, page: Column) -> DataFrame:

@@ -207,6 +207,15 @@ def test_page_text(spark):
     assert got == {1: "One & only text here", 2: "Two", 3: "T\nSite name", 4: "", 5: ""}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<html><body><div>Site name</div><p>{}</p></body></html>"
+    rows = [(1, "http://h/a?print=1", page.format("One")), (2, "http://h/a", page.format("One")),
+            (3, "http://h/b", page.format("Two")), (4, "http://k/a", page.format("One")), (5, "http://k/b", page.format("One"))]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.extracted(df, "page_id", F.col("url"), F.col("html")).collect()}
+    assert got == {1: "One", 2: "One", 3: "Two", 4: "Site name\nOne", 5: "Site name\nOne"}
+
+
 def linked_by_brute_force(texts):
     """Per id: size of the set of five-word shingles, smallest id reachable by links."""
     sets = {}
