@@ -39,8 +39,11 @@ BLOCKS = frozenset(
     "h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-TEMPLATE_ELEMENTS = frozenset("nav footer aside form button head menu dialog".split())
+TEMPLATE_ELEMENTS = frozenset("nav footer aside form button menu dialog".split())
 MAIN_ELEMENTS = frozenset(["article", "main"])
+# Elements whose class and id describe the page. A head has no text of its own: what follows an
+# unclosed one belongs to the body.
+WHOLE_PAGE = frozenset(["html", "head", "body", "main"])
 # Words in class and id attributes that mark what is not the article.
 TEMPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|sidebar|"
@@ -54,19 +57,26 @@ SPACE = re.compile(r"\s+")
 
 def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
     """``(line, in_article, in_template)`` for each block of text, in page order: references
-    decoded, white space collapsed, empty blocks left out. A null page has no lines."""
-    lines: list[tuple[str, bool, bool]] = []
+    decoded, white space collapsed, empty blocks left out. A null page has no lines.
+
+    A class or id that names template is ignored on elements around the page's first article
+    or first main element, such as a wrapper with the class ``has-sidebar``."""
+    lines: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     parts: list[str] = []
-    # Open elements that matter: (name, in_article, in_template) below them.
-    open_elements: list[tuple[str, bool, bool]] = []
+    # Open elements that matter: (name, in_article, in_template, named) below them. ``named``
+    # holds the starts of the open elements that are template by class or id only.
+    open_elements: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     article = template = False
+    named: tuple[int, ...] = ()
+    around_main: set[int] = set()
+    seen: set[str] = set()
     end = 0
     page = page or ""
 
     def close_block() -> None:
         line = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if line:
-            lines.append((line, article, template))
+            lines.append((line, article, template, named))
         parts.clear()
 
     for tag in MARKUP.finditer(page):
@@ -82,21 +92,26 @@ def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
         if tag[2]:
             depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if depth is not None:
-                if name not in BLOCKS and open_elements[depth][1:] != (article, template):
+                if name not in BLOCKS and open_elements[depth][1:] != (article, template, named):
                     close_block()
                 del open_elements[depth:]
-                article, template = open_elements[-1][1:] if open_elements else (False, False)
+                article, template, named = open_elements[-1][1:] if open_elements else (False, False, ())
         elif name in BLOCKS or tag[4]:
+            if name in MAIN_ELEMENTS and name not in seen:
+                seen.add(name)
+                around_main.update(named)
             names = " ".join("".join(m) for m in NAMING.findall(tag[4]))
             marked = name in TEMPLATE_ELEMENTS or (name == "header" and not article)
-            marked = marked or (name not in ("html", "body") and bool(TEMPLATE_NAMES.search(names)))
-            if marked and not template and name not in BLOCKS:
+            by_name = not marked and name not in WHOLE_PAGE and bool(TEMPLATE_NAMES.search(names))
+            if (marked or by_name) and not (template or named) and name not in BLOCKS:
                 close_block()
             article, template = article or name in MAIN_ELEMENTS, template or marked
-            open_elements.append((name, article, template))
+            if by_name:
+                named += (tag.start(),)
+            open_elements.append((name, article, template, named))
     parts.append(page[end:])
     close_block()
-    return lines
+    return [(line, article, template or not around_main.issuperset(named)) for line, article, template, named in lines]
 
 
 def line_codes(lines: Sequence[str]) -> list[int]:

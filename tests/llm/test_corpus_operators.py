@@ -216,6 +216,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {1: "One", 2: "One", 3: "Two", 4: "Site name\nOne", 5: "Site name\nOne"}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><div>Site</div><article><p>Text</p></article></body></html>",
+    "<head><meta charset=utf-8><div class='has-sidebar'><div class='sidebar'>Links</div><article>Text</article></div>",
+    "<body><div id='content-sidebar-wrap'><main class='has-sidebar'><div class='nav-open'><article>Text"
+    "<div class='share'>Share</div></article></div></main><aside>More</aside></div></body>",
+])
+def test_template_marks_around_the_article_are_ignored(page):
+    assert page_text.main_text(page, None) == "Text"
+
+
+def test_template_marks_beside_the_article_hold():
+    page = "<main>Text</main><div class='related'><article>Teaser</article></div><nav><article>Menu</article></nav>"
+    assert page_text.main_text("<article>First</article>" + page, None) == "First\nText"
+
+
 def linked_by_brute_force(texts):
     """Per id: size of the set of five-word shingles, smallest id reachable by links."""
     sets = {}
