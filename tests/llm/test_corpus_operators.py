@@ -155,6 +155,43 @@ def test_licence_rules_follow_sentence_order(spark):
     assert got == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: []}
 
 
+FSF = "it under the terms of the GNU {} as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+LICENCE_TEXTS = [
+    ("This project is licensed under the MIT License", ["MIT"]),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\");", ["Apache-2.0"]),
+    ("Dual-licensed under the MIT license or the Apache License 2.0.", ["Apache-2.0", "MIT"]),
+    ("This tool is not licensed under the MIT License.", []),
+    ("The code is released under the BSD 2-Clause License.", ["BSD-2-Clause"]),
+    ("Distributed under the 3-clause BSD license.", ["BSD-3-Clause"]),
+    ("This library is licensed under the GNU General Public License v2.0.", ["GPL-2.0"]),
+    ("Licensed under GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+    ("This program is free software; you can redistribute it and/or modify\n" + FSF.format("General Public License", ";", 2), ["GPL-2.0-or-later"]),
+    ("This program is free software: you can redistribute it and/or modify\n" + FSF.format("General Public License", ",", 3), ["GPL-3.0-or-later"]),
+    ("This library is free software; you can redistribute it and/or modify\n" + FSF.format("Lesser General Public License", ";", 2.1), ["LGPL-2.1-or-later"]),
+    ("Licensed under the LGPL v3", ["LGPL-3.0"]),
+    ("You can redistribute it and/or modify\n" + FSF.format("Affero General Public License", ",", 3), ["AGPL-3.0-or-later"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("This program is made available under the terms of the Eclipse Public License v. 2.0 which is available at", ["EPL-2.0"]),
+    ("Released under the ISC License.", ["ISC"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("This work is released under CC0 1.0.", ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("This work is licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n", ["GPL-2.0"]),
+    (". ".join(licenses.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary")) + ". Neither the name of Example, "
+     "Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without "
+     "specific prior written permission.", ["BSD-3-Clause"]),
+]
+
+
+def test_common_licences_and_notices(spark):
+    rows = [(i, text) for i, (text, _) in enumerate(LICENCE_TEXTS)]
+    found = licenses.licenses_found(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {LICENCE_TEXTS[r["doc_id"]][0]: r["licenses"] for r in found}
+    assert got == dict(LICENCE_TEXTS)
+
+
 def test_language_evidence(spark):
     rows = [(i, ("the cat and the dog " if i % 2 else "der hund und die katze ") * 5, "en" if i % 2 else "de", "h") for i in range(60)]
     rows += [(100, "the dog", None, None), (101, "12345 67", "en", "h"), (102, None, "en", "h"), (103, "", None, None)]
