@@ -202,6 +202,24 @@ def test_language_evidence(spark):
     assert all(got[i] == ("und", False) for i in (101, 102, 103))
 
 
+def test_address_suffix_decides_the_language_of_a_page(spark):
+    page = "<html{}><p>{}</p></html>"
+    rows = [(i, f"http://{i}.example.uk/a", page.format(" lang='en'", "the cat and the dog")) for i in range(30)]
+    rows += [(i, f"http://{i}.example.de/a", page.format(" lang='de'", "der hund und der ast")) for i in range(30, 60)]
+    rows += [(100, "http://x.example.uk/", page.format("", "zzz")), (101, "http://x.example.de/", page.format("", "zzz"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    host = F.regexp_extract("url", "^http://([^/]+)", 1)
+    origin = {"declared": F.regexp_extract("html", "<html lang='(..)'", 1), "host": host}
+    text = F.regexp_extract("html", "<p>(.*)</p>", 1)
+
+    def languages(**evidence):
+        found = language.identified(pages, "page_id", text, ["en", "de"], **evidence).where("page_id >= 100")
+        return [r["language"] for r in found.orderBy("page_id").collect()]
+
+    assert len(set(languages(**origin))) == 1
+    assert languages(**origin, suffix=F.substring_index(host, ".", -1)) == ["en", "de"]
+
+
 def test_binomial_bound(spark):
     from math import comb
 
