@@ -6,18 +6,21 @@ page with its production parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import (
     decontamination,
+    disclosure,
     language,
     licenses,
     line_quality,
     mixing,
     page_text,
+    periodic_runs,
     quality_rules,
     repeated_passages,
+    resampling,
     sharding,
     similar_texts,
 )
@@ -116,3 +119,46 @@ def link_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     linked = similar_texts.similarity_components(docs, "doc_id", F.col("text"))
     return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def resample_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance of each document for matching the benchmark's wording, and the ranks of
+    the 5% that are drawn from documents of 20 words or more."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    scored = resampling.importance_scores(docs, "doc_id", F.col("text"), items, F.col("text"))
+    ranked = resampling.with_ranks(scored, "doc_id", F.col("n_words") >= 20, 5)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def find_sensitive_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, and the terms beside it that would reveal it."""
+    found = disclosure.sensitive_spans(table(spark, data_dir, "documents"), "doc_id", F.col("text"))
+    base = ("email", "ip", "card", "phone")
+    own = F.filter("spans", lambda s: s["kind"].isin(*base))
+    return found.select(
+        "doc_id",
+        *((F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(_listed(own, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: the number of periodic runs, the longest of them (in a tie the first,
+    then the one of the smallest period), and digests of all runs and of the text without
+    its repetitions."""
+    found = periodic_runs.periodic_runs(docs, "doc_id", F.col("text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("_top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        "_top.start", "_top.length", "_top.period",
+        F.expr("_top.length * 1000 div _top.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _listed(spans: Column, *parts: str) -> Column:
+    """Spans as text: their parts joined by colons, the spans by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[p].cast("string") for p in parts))), ",")
