@@ -129,8 +129,7 @@ def revealing_terms(near: DataFrame, texts: DataFrame, text: Column) -> DataFram
     beside = written(beside.where(F.col("places") >= SURROUNDINGS), "terms_beside")
     entities = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     words = F.array_distinct(F.split(ascii_lower(text), NOT_WORD))
-    occurring = texts.select(F.explode(words).alias("term")).join(beside.select("term").distinct(), "term")
-    counts = occurring.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    counts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     everything = F.lit(texts.count())
     shared = F.log(everything * F.col("both") / (F.col("with_entity") * F.col("with_term")))
     whole = F.log(everything / F.col("with_entity"))
