@@ -31,6 +31,8 @@ REMOVE_FROM = 0.95
 SURROUNDINGS = 3
 # Words before and after an entity that may reveal it.
 REACH = 10
+# Texts whose findings are held by a Python worker at a time.
+ROWS_AT_ONCE = 500
 
 KINDS = ("email", "ip", "card", "phone", "generalised", "removed")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -97,7 +99,7 @@ def surroundings(text: str, spans: Sequence[tuple[str, int, int]], reach: int) -
 def _found(docs: DataFrame, key: str, text: Column, reach: int) -> DataFrame:
     """``row, key, spans, near`` for every document, in a written table."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole.iloc[i : i + ROWS_AT_ONCE] for whole in batches for i in range(0, len(whole), ROWS_AT_ONCE)):
             texts = [t or "" for t in batch["text"]]
             spans = [personal_data(t) for t in texts]
             near = [surroundings(t, s, reach) if s else [] for t, s in zip(texts, spans)]
