@@ -1,24 +1,32 @@
-"""k-means clustering on Spark MLlib with canonical cluster numbers.
+"""k-means clustering with several starts in the same passes over the rows.
 
-MLlib fits the centres (k-means|| initialisation, distributed Lloyd steps). Afterwards
-the centres are numbered by sorting them, and a few more Lloyd steps written as Spark
-expressions run until the assignment is a fixed point: every row is at its nearest
-centre (ties to the lower number) and every centre is the mean of its rows. Each step
-is one aggregate with ``k`` result rows; only the ``k × d`` centres reach the driver.
+A pass assigns every row to its nearest centre and sums up the rows of each centre, for any
+number of fits at once: ten random starts, or all cluster counts of an elbow curve, cost as
+many passes as the slowest of them alone. Tasks return one partial sum per centre, so only
+the centres ever reach the driver. A finished fit is a fixed point: every row is at its
+nearest centre and every centre is the mean of its rows.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.operators.sampling import sample_n
+
+# Centres of features scaled to 0-1 that move less than this have come to rest, and the steps in which several starts
+# are compared.
+MOVEMENT = 1e-3
+SHORT_RUN = 20
+# Rows among which the first centres are chosen.
+SEED_ROWS = 5000
+
 
 def squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
     terms = [(F.col(f).cast("double") - F.lit(float(c))) ** 2 for f, c in zip(features, centre)]
@@ -51,19 +59,6 @@ def assign_nearest(
     return out.drop("_near")
 
 
-def _centre_stats(df: DataFrame, features: Sequence[str], centres, label: str) -> list:
-    assigned = assign_nearest(df, features, centres, label)
-    rows = (
-        assigned.groupBy(label)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.avg(F.col(f).cast("double")).alias(f"_m{i}") for i, f in enumerate(features)],
-        )
-        .collect()
-    )
-    return rows
-
-
 @dataclass
 class KMeansResult:
     features: list[str]
@@ -90,68 +85,115 @@ class KMeansResult:
         )
 
 
+def seed_centres(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    """First centres for a fit of each size in ``ks``: rows far apart from each other, chosen
+    at random with a chance that grows with the squared distance to those already chosen.
+
+    They come from a sample of ``SEED_ROWS`` rows; only the starting points depend on it.
+    """
+    rows = sample_n(points, SEED_ROWS, seed).select(*features).toPandas().to_numpy(dtype=float)
+    rng = np.random.default_rng(seed)
+    fits = []
+    for k in ks:
+        chosen = [rows[rng.integers(len(rows))]]
+        far = ((rows - chosen[0]) ** 2).sum(axis=1)
+        while len(chosen) < k and far.sum() > 0:
+            chosen.append(rows[rng.choice(len(rows), p=far / far.sum())])
+            far = np.minimum(far, ((rows - chosen[-1]) ** 2).sum(axis=1))
+        fits.append(np.array(chosen))
+    return fits
+
+
+def moved_centres(
+    points: DataFrame, features: Sequence[str], fits: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], list[float]]:
+    """For each of several sets of centres: the means of the rows nearest to each centre
+    (a centre without rows stays), and the summed squared distance of all rows to the
+    nearest given centre. One pass over the rows serves every set."""
+    names = [f"s{i}" for i in range(len(features))]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = [np.zeros((len(centres), len(features) + 2)) for centres in fits]
+        for batch in batches:
+            rows = batch.to_numpy(dtype=float)
+            for centres, total in zip(fits, totals):
+                # Squared distance less the row's own square, which is the same for every centre.
+                nearest = ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
+                cost = ((rows - centres[nearest]) ** 2).sum(axis=1)
+                for i, column in enumerate([None, cost, *rows.T]):
+                    total[:, i] += np.bincount(nearest, column, len(centres))
+        for i, total in enumerate(totals):
+            out = pd.DataFrame(total, columns=["n", "cost", *names])
+            yield out.assign(fit=i, centre=range(len(total)))
+
+    schema = ", ".join(f"{c} double" for c in ("n", "cost", *names)) + ", fit int, centre int"
+    sums = points.select(*features).mapInPandas(add_up, schema).groupBy("fit", "centre").agg(
+        *(F.sum(c).alias(c) for c in ("n", "cost", *names))
+    )
+    means, costs = [centres.copy() for centres in fits], [0.0] * len(fits)
+    # One row per centre reaches the driver.
+    for row in sums.orderBy("fit", "centre").collect():
+        costs[row["fit"]] += row["cost"]
+        if row["n"]:
+            means[row["fit"]][row["centre"]] = [row[c] / row["n"] for c in names]
+    return means, costs
+
+
+def settled(
+    points: DataFrame, features: Sequence[str], fits: Sequence[np.ndarray], steps: int, movement: float
+) -> tuple[list[np.ndarray], list[float], int]:
+    """Move the centres of all ``fits`` together, each until none of its own moves further
+    than ``movement``, ``steps`` times at most. Returns centres, the summed squared distances
+    to exactly these centres, and the number of moves."""
+    fits, costs = list(fits), [0.0] * len(fits)
+    moving = list(range(len(fits)))
+    for step in range(steps + 1):
+        means, sums = moved_centres(points, features, [fits[i] for i in moving])
+        for i, cost in zip(moving, sums):
+            costs[i] = cost
+        further = {i: new for i, new in zip(moving, means) if np.abs(new - fits[i]).max() > movement}
+        if step == steps or not further:
+            break
+        for i, new in further.items():
+            fits[i] = new
+        moving = list(further)
+    return fits, costs, step
+
+
 def fit_kmeans(
-    df: DataFrame,
-    features: Sequence[str],
-    k: int = 6,
-    seed: int = 739,
-    max_iter: int = 300,
-    restarts: int = 1,
+    df: DataFrame, features: Sequence[str], k: int = 6, seed: int = 739, max_iter: int = 1000, starts: int = 10,
 ) -> KMeansResult:
-    """Fit Euclidean k-means with MLlib, keep the lowest-cost of ``restarts`` fits, then
-    number centres by sorting them (feature by feature) and refine to a fixed point.
+    """Euclidean k-means: several random starts move together for a few steps, then the one
+    of the lowest cost goes on until its centres stand still. Centres are numbered by
+    sorting them, feature by feature.
 
-    The feature vectors are persisted while MLlib iterates and released afterwards.
+    The feature columns are persisted for the passes and released afterwards.
     """
     features = list(features)
     points = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(points).select(
-            "_features"
-        )
-        best, best_cost = None, None
-        for r in range(restarts):
-            model = KMeans(
-                k=k, seed=seed + r, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                predictionCol="_pred",
-            ).fit(assembled)
-            cost = model.summary.trainingCost
-            if best is None or cost < best_cost:
-                best, best_cost = model, cost
-        centres = sorted([list(map(float, c)) for c in best.clusterCenters()])
-
-        for steps in itertools.count(1):
-            rows = _centre_stats(points, features, centres, "_c")
-            means = {r["_c"]: [r[f"_m{i}"] for i in range(len(features))] for r in rows}
-            new = [means.get(i, centres[i]) for i in range(len(centres))]
-            moved = max(abs(a - b) for c_new, c_old in zip(new, centres) for a, b in zip(c_new, c_old))
-            centres = sorted(new)
-            if moved <= 1e-12:
-                break
+        fits = seed_centres(points, features, [k] * starts, seed)
+        fits, costs, tried = settled(points, features, fits, SHORT_RUN, MOVEMENT)
+        (centres,), _, steps = settled(points, features, [fits[int(np.argmin(costs))]], max_iter, 1e-12)
     finally:
         points.unpersist()
-    return KMeansResult(features, centres, steps)
+    return KMeansResult(features, sorted(centres.tolist()), tried + steps)
 
 
 def elbow(
-    df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 20), seed: int = 739,
-    max_iter: int = 1000,
-) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares for each ``k`` after MLlib's fit has come to
-    rest, so that its training cost is that of the returned centres; on one persisted copy of
-    the feature vectors. A fit still moving after ``max_iter`` steps is an error."""
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        df.select(*[F.col(f).cast("double").alias(f) for f in features])
-    ).select("_features").persist(StorageLevel.MEMORY_AND_DISK)
+    df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 20), seed: int = 739, max_iter: int = 1000,
+) -> list[tuple[int, float, list[list[float]]]]:
+    """``k``, within-cluster sum of squares and centres for each ``k``.
+
+    All fits move together, until no centre moves further than ``MOVEMENT``. The sums are
+    those of the centres returned.
+    """
+    features = list(features)
+    points = df.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = []
-        for k in ks:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(assembled)
-            if model.summary.numIter >= max_iter:
-                raise ValueError(f"k-means with k = {k} has not converged in {max_iter} steps")
-            out.append((int(k), float(model.summary.trainingCost)))
-        return out
+        fits, costs, _ = settled(points, features, seed_centres(points, features, ks, seed), max_iter, MOVEMENT)
     finally:
-        assembled.unpersist()
+        points.unpersist()
+    return [(k, cost, sorted(centres.tolist())) for k, cost, centres in zip(ks, costs, fits)]

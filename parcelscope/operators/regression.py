@@ -1,17 +1,18 @@
 """Least-squares regression, constant baselines and error metrics.
 
-Fitting uses MLlib's ``LinearRegression`` with the normal-equation solver: executors
-accumulate the Gram matrix in one pass, the driver solves the small system. Scoring is
-one grouped aggregate per model over every subset.
+Fitting uses MLlib's summary and correlation matrix: executors accumulate the moments of all
+features together, the driver solves the small system of each model. Scoring is one grouped
+aggregate over every model and subset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,31 +41,42 @@ class LinearFit:
         return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearFit:
-    """Unpenalised least squares with an intercept.
+def fit_linears(df: DataFrame, models: Mapping[str, Sequence[str]], label: str) -> dict[str, LinearFit]:
+    """Unpenalised least squares with an intercept for each named list of features.
 
-    A feature that is constant on the fitting rows gets coefficient 0. Predictions do not
-    depend on feature scaling.
+    The means, deviations and correlations of all features together are gathered from the
+    rows once, however many models use them; each model then solves its own small part.
+    A feature that is constant on the fitting rows gets coefficient 0, and of features that
+    determine each other exactly the smallest coefficients are taken. Without rows
+    everything is 0. Predictions do not depend on feature scaling.
     """
-    features = list(features)
-    cols = [F.col(f).cast("double").alias(f) for f in features] + [F.col(label).cast("double").alias("_label")]
-    data = df.select(*cols)
-    ranges = data.agg(
-        *[(F.max(f) - F.min(f)).alias(f) for f in features]
-    ).first()
-    varying = [f for f in features if ranges[f] not in (None, 0.0)]
-    coef = {f: 0.0 for f in features}
-    if not varying:
-        mean = data.agg(F.avg("_label")).first()[0]
-        return LinearFit(features, [0.0] * len(features), float(mean) if mean is not None else 0.0)
-    assembled = VectorAssembler(inputCols=varying, outputCol="_features").transform(data)
-    model = LinearRegression(
-        featuresCol="_features", labelCol="_label", regParam=0.0, elasticNetParam=0.0,
-        fitIntercept=True, standardization=True, solver="normal",
-    ).fit(assembled)
-    for f, b in zip(varying, model.coefficients.toArray()):
-        coef[f] = float(b)
-    return LinearFit(features, [coef[f] for f in features], float(model.intercept))
+    names = list(dict.fromkeys(f for features in models.values() for f in features))
+    columns = [F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate([*names, label])]
+    points = VectorAssembler(inputCols=[f"c{i}" for i in range(len(columns))], outputCol="row").transform(
+        df.select(*columns)
+    ).select("row")
+    stats = points.select(Summarizer.metrics("count", "mean", "std").summary(F.col("row")).alias("s")).first()["s"]
+    if stats["count"] == 0:
+        return {m: LinearFit(list(features), [0.0] * len(features), 0.0) for m, features in models.items()}
+    mean, deviation = stats["mean"].toArray(), stats["std"].toArray()
+    alike = np.eye(len(columns))
+    if stats["count"] > 1:
+        alike = Correlation.corr(points, "row").first()[0].toArray()
+    fits = {}
+    for model, features in models.items():
+        at = [names.index(f) for f in features]
+        varying = [i for i in at if deviation[i] > 0 and deviation[-1] > 0]
+        slopes = np.zeros(len(columns))
+        if varying:
+            solved = np.linalg.lstsq(alike[np.ix_(varying, varying)], alike[varying, -1], rcond=1e-12)[0]
+            slopes[varying] = solved * deviation[-1] / deviation[varying]
+        fits[model] = LinearFit(list(features), slopes[at].tolist(), float(mean[-1] - slopes[at] @ mean[at]))
+    return fits
+
+
+def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearFit:
+    """One regression of :func:`fit_linears`."""
+    return fit_linears(df, {"fit": features}, label)["fit"]
 
 
 def train_mean(df: DataFrame, label: str) -> float:

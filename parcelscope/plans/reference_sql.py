@@ -475,7 +475,52 @@ SELECT county, date_trunc('month', transactiondate)::DATE AS month, count(*) AS
 FROM j WHERE county IS NOT NULL GROUP BY ALL
 """
 
+HOMES_CTE = f"""
+homes AS (
+  SELECT p.* FROM properties_2017 p JOIN propertylandusetype USING (propertylandusetypeid) WHERE {_SINGLE_UNIT_FILTER}
+)"""
+
+# Every pair of homes is compared.
+HOME_UNIQUENESS_SQL = f"""
+WITH {CLEAN_TABLE_CTE}, {HOMES_CTE}
+SELECT c.id, c.parcelid, c.logerror, (
+  SELECT count(*) FROM homes s JOIN homes o ON o.regionidzip = s.regionidzip AND o.bathroomcnt = s.bathroomcnt
+    AND o.bedroomcnt = s.bedroomcnt AND abs(o.yearbuilt - s.yearbuilt) <= 5 AND o.id <> s.id
+    AND 10 * abs(o.calculatedfinishedsquarefeet - s.calculatedfinishedsquarefeet) <= s.calculatedfinishedsquarefeet
+  WHERE s.id = c.id AND NOT isnan(s.calculatedfinishedsquarefeet) AND NOT isnan(o.calculatedfinishedsquarefeet)
+) AS look_alikes
+FROM clean c"""
+
+
+def _present(c: str) -> str:
+    return f"CASE WHEN NOT {_missing(c)} THEN {c} END"
+
+
+def _most_frequent(c: str, by: str | None) -> str:
+    group = f"{by}, " if by else ""
+    return (
+        f"(SELECT {group}arg_min(v, (-n, v)) AS v FROM (SELECT {group}{c} AS v, count(*) AS n FROM given "
+        f"WHERE {c} IS NOT NULL{f' AND {by} IS NOT NULL' if by else ''} GROUP BY ALL){f' GROUP BY {by}' if by else ''})"
+    )
+
+
+_INFERRED = ["regionidcity", "buildingqualitytypeid", "heatingorsystemtypeid", "unitcnt", "propertyzoningdesc"]
+_FILLED = {c: f"coalesce(g.{c}, z{i}.v, f{i}.v, (SELECT v FROM {_most_frequent(c, None)}))" for i, c in enumerate(_INFERRED)}
+
+INFER_MISSING_VALUES_SQL = f"""
+WITH {HOMES_CTE},
+given AS (SELECT id, parcelid, regionidzip, {_present("fips")} AS fips,
+  {", ".join(f"{_present(c)} AS {c}" for c in _INFERRED)} FROM homes)
+SELECT g.id, g.parcelid, {", ".join(f"{v} AS {c}" for c, v in _FILLED.items())},
+  list_filter([{", ".join(f"CASE WHEN g.{c} IS NULL AND {v} IS NOT NULL THEN '{c}' END" for c, v in _FILLED.items())}],
+    lambda x: x IS NOT NULL) AS inferred
+FROM given g
+{" ".join(f"LEFT JOIN {_most_frequent(c, 'regionidzip')} z{i} ON z{i}.regionidzip = g.regionidzip "
+          f"LEFT JOIN {_most_frequent(c, 'fips')} f{i} ON f{i}.fips = g.fips" for i, c in enumerate(_INFERRED))}"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "home_uniqueness": HOME_UNIQUENESS_SQL,
+    "infer_missing_values": INFER_MISSING_VALUES_SQL,
     "latest_transaction_per_parcel": LATEST_TRANSACTION_PER_PARCEL_SQL,
     "latest_date_per_parcel": LATEST_DATE_PER_PARCEL_SQL,
     "transactions_with_properties": TRANSACTIONS_WITH_PROPERTIES_SQL,

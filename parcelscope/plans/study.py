@@ -5,21 +5,23 @@ attributes (``properties_2017``) and seven code lookups. The study keeps each pa
 latest sale records, cleans the table, splits it 56/24/20, and explores and models
 ``logerror``. Names, codes and bin edges live here; the operators know none of them.
 
-Stages that later stages reuse (the clean table and the split) are written as Parquet
-below the shared folder and read back. That cuts lineage, so a lost executor costs a
-re-read instead of a recompute from the sources, and the written folders are also a
-read-through cache: they are keyed by a fingerprint of the source files, the parameters
-and the package version, and reused when nothing changed.
+Stages that later stages reuse (the raw and the clean table, the split, cluster centres) are
+written as Parquet below the shared folder and read back. That cuts lineage, so a lost
+executor costs a re-read instead of a recompute from the sources, and the written folders
+are also a read-through cache: they are keyed by a fingerprint of the source files and the
+package version and by the parameters that the stage depends on, and reused when nothing
+changed. Studies with other parameters so share the stages that do not depend on them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import asdict, dataclass, field
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from parcelscope.operators import features as FE
 from parcelscope.operators import joins as J
 from parcelscope.operators import profile as P
 from parcelscope.operators import sampling as S
-from parcelscope.session import join_path, path_exists, run_dir, shared_dir
+from parcelscope.session import complete_tables, join_path, run_dir, shared_dir
 from parcelscope.sources import tables as T
 
 # Land uses of single-unit homes, spelled exactly as in the land-use lookup.
@@ -136,27 +138,37 @@ class StudyParams:
     train_share_of_rest: float = 0.7
     rest_share: float = 0.8
     sample_size: int = 1000
-    kmeans_restarts: int = 1
+    kmeans_starts: int = 10
+
+
+# The parameters that each written stage depends on.
+CLEAN_PARAMS = ("max_null_column", "max_null_row")
+SPLIT_PARAMS = (*CLEAN_PARAMS, "seed", "rest_share", "train_share_of_rest")
+KMEANS_PARAMS = (*SPLIT_PARAMS, "n_clusters", "kmeans_starts")
 
 
 def fips_to_county(c) -> object:
     return map_codes(c, COUNTY_BY_FIPS)
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, params: StudyParams) -> str:
-    """Hash of the source files' sizes and modification times, the parameters and the
-    package version; a changed input, setting or release builds fresh tables."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [parcelscope.__version__, json.dumps(asdict(params), sort_keys=True)]
-    for name in SOURCE_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(T.table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        qualified = fs.makeQualified(path)
-        summary = fs.getContentSummary(qualified)
-        status = fs.getFileStatus(qualified)
-        parts.append(f"{qualified.toString()}:{summary.getLength()}:{status.getModificationTime()}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+def in_study_units(rows: DataFrame) -> DataFrame:
+    """Property rows with the name of their county in place of its code, and coordinates in
+    degrees; columns that are absent stay so, but ``county`` is then null."""
+    county = fips_to_county(F.col("fips")) if "fips" in rows.columns else F.lit(None).cast("string")
+    out = rows.withColumn("county", county).drop("fips")
+    for c in ("latitude", "longitude"):
+        if c in rows.columns:
+            out = out.withColumn(c, rescale(F.col(c), 1e-6))
+    return out
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Hash of the package version and of every source file's path, size and modification
+    time, without reading the files; a changed input or release builds fresh tables."""
+    paths = [T.table_path(data_dir, name) for name in SOURCE_TABLES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    return hashlib.sha256(f"{parcelscope.__version__}|{data_dir}|{tuple(row)}".encode()).hexdigest()[:24]
 
 
 @dataclass
@@ -178,16 +190,25 @@ class ErrorStudy:
     @cached_property
     def cache_dir(self) -> str:
         base = (self.work_dir or shared_dir(self.spark)).rstrip("/")
-        return join_path(base, "parcelscope", "study", _fingerprint(self.spark, self.data_dir, self.params))
+        return join_path(base, "parcelscope", "study", _fingerprint(self.spark, self.data_dir))
 
-    def _materialize(self, name: str, build, partition_by: str | None = None) -> DataFrame:
-        path = join_path(self.cache_dir, name)
-        if not (self.reuse and path_exists(self.spark, join_path(path, "_SUCCESS"))):
-            writer = build().write.mode("overwrite")
+    def _materialize(self, name: str, build, params: Sequence[str], partition_by: str | None = None) -> DataFrame:
+        """The stage ``name`` as a written table, built where there is none yet for the values
+        of those ``params`` that it depends on.
+
+        Every build writes a folder of its own, which counts once Spark has marked it
+        complete, so jobs that build a stage at the same time never disturb each other.
+        """
+        values = json.dumps([getattr(self.params, p) for p in params])
+        stage = join_path(self.cache_dir, f"{name}_{hashlib.sha256(values.encode()).hexdigest()[:12]}")
+        built = complete_tables(self.spark, stage) if self.reuse else []
+        if not built:
+            built = [join_path(stage, uuid.uuid4().hex)]
+            writer = build().write
             if partition_by:
                 writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
-        return self.spark.read.parquet(path)
+            writer.parquet(built[0])
+        return self.spark.read.parquet(built[0])
 
     def output_dir(self, name: str) -> str:
         """A fresh folder for one job's written outputs."""
@@ -216,9 +237,7 @@ class ErrorStudy:
         """Every record on its parcel's latest sale date, ties kept, copies collapsed."""
         return J.latest_per_key(self.predictions, "parcelid", "transactiondate", record_id="id")
 
-    def raw(self) -> DataFrame:
-        """The raw table (68 columns): logerror, transdate, every property column and the
-        seven code descriptions, one row per latest sale record with a property row."""
+    def build_raw(self) -> DataFrame:
         latest = self.latest_records().select(
             "parcelid", "logerror", F.col("transactiondate").alias("transdate")
         )
@@ -227,6 +246,16 @@ class ErrorStudy:
         columns = ["logerror", "transdate", *[n for n, _ in T.PROPERTIES_COLUMNS], *[d for _, _, d in T.LOOKUPS]]
         return enriched.select(*columns)
 
+    @cached_property
+    def _raw(self) -> DataFrame:
+        return self._materialize("raw", self.build_raw, ())
+
+    def raw(self) -> DataFrame:
+        """The raw table (68 columns): logerror, transdate, every property column and the
+        seven code descriptions, one row per latest sale record with a property row. It is
+        written once, so that no later job repeats the large joins."""
+        return self._raw
+
     # ---------------------------------------------------------------- clean
 
     def single_unit(self) -> DataFrame:
@@ -258,33 +287,12 @@ class ErrorStudy:
 
     def _clean_from(self, single: DataFrame, cols: list[str]) -> DataFrame:
         rows = single.where(C.row_missing_keep(single, cols, self.params.max_null_row)).select(*cols)
-        county = fips_to_county(F.col("fips")) if "fips" in cols else F.lit(None).cast("string")
-        out = rows.withColumn("county", county).drop("fips")
-        for c in ("latitude", "longitude"):
-            if c in cols:
-                out = out.withColumn(c, rescale(F.col(c), 1e-6))
-        return C.drop_columns(out, REDUNDANT_COLUMNS)
-
-    def _build_clean_persisted(self) -> DataFrame:
-        """Build the clean table with the single-unit rows kept between the two passes
-        (column decisions, then row filter), so the raw join runs once."""
-        single = self.single_unit().persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(single)
-        decisions = C.sparse_column_decisions(single, self.params.max_null_column).collect()
-        kept = {r["column_name"] for r in decisions if r["kept"]}
-        cols = [c for c in single.columns if c in kept]
-        self.__dict__["surviving_columns"] = cols
-        return self._clean_from(single, cols)
+        return C.drop_columns(in_study_units(rows), REDUNDANT_COLUMNS)
 
     @cached_property
     def clean(self) -> DataFrame:
         """The clean table, written once and read back."""
-        self._persisted: list[DataFrame] = []
-        try:
-            return self._materialize("clean", self._build_clean_persisted)
-        finally:
-            for frame in self._persisted:
-                frame.unpersist()
+        return self._materialize("clean", self.build_clean, CLEAN_PARAMS)
 
     def require(self, df: DataFrame, columns: list[str], stage: str) -> DataFrame:
         """Fail with a clear message when cleaning pruned a column a later stage needs."""
@@ -312,7 +320,7 @@ class ErrorStudy:
     @cached_property
     def split(self) -> DataFrame:
         """Clean rows with ``subset``; written as one folder per subset."""
-        df = self._materialize("split", self.build_split, partition_by="subset")
+        df = self._materialize("split", self.build_split, SPLIT_PARAMS, partition_by="subset")
         return df.select(*self.clean.columns, "subset")
 
     def subset(self, name: str) -> DataFrame:
@@ -354,7 +362,12 @@ class ErrorStudy:
     def model_frame(self, geo_bins: bool = False) -> DataFrame:
         """Split rows with county and year-bin indicators and min-max scaled measures,
         all parameters learned on train."""
-        df = self.year_bins(self.split, geo=geo_bins)
+        return self.with_features(self.split, geo_bins)
+
+    def with_features(self, rows: DataFrame, geo_bins: bool = False) -> DataFrame:
+        """Any rows in the study's units with the indicators and scaled measures that were
+        learned on train."""
+        df = self.year_bins(rows, geo=geo_bins)
         df = self.county_encoder.transform(df)
         df = self.year_encoder(geo_bins).transform(df)
         return self.minmax.transform(df)
@@ -372,12 +385,12 @@ class ErrorStudy:
         def build() -> DataFrame:
             train = self.model_frame(geo_bins=False).where(F.col("subset") == "train")
             fit = K.fit_kmeans(
-                train, features, self.params.n_clusters, self.params.seed, restarts=self.params.kmeans_restarts
+                train, features, self.params.n_clusters, self.params.seed, starts=self.params.kmeans_starts
             )
             rows = [(i, [float(v) for v in c], int(fit.iterations)) for i, c in enumerate(fit.centres)]
             return self.spark.createDataFrame(rows, "cluster int, centre array<double>, iterations int")
 
-        rows = self._materialize(name, build).orderBy("cluster").collect()
+        rows = self._materialize(name, build, KMEANS_PARAMS).orderBy("cluster").collect()
         iterations = rows[0]["iterations"] if rows else 0
         return K.KMeansResult(features, [list(r["centre"]) for r in rows], iterations)
 

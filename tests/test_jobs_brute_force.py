@@ -407,9 +407,16 @@ def test_kmeans_elbow_covers_both_sets_and_every_k(spark, sf001, encoded):
     for name, feats in (("geo", SD.GEO_CLUSTER_FEATURES), ("non_geo", SD.NON_GEO_CLUSTER_FEATURES)):
         _, x = _train_matrix(encoded, feats)
         total = ((x - x.mean(axis=0)) ** 2).sum()
-        for r in got:
-            if r["feature_set"] == name:
-                assert 0 <= r["sse"] <= total
+        fits = {r["k"]: r for r in got if r["feature_set"] == name}
+        for k, r in fits.items():
+            centres = np.array(r["centres"])
+            apart = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+            assert len(centres) == k and math.isclose(r["sse"], apart.min(axis=1).sum(), rel_tol=1e-9)
+            # The centres are close to the means of their rows.
+            nearest = apart.argmin(axis=1)
+            means = np.array([x[nearest == i].mean(axis=0) for i in range(k)])
+            assert np.abs(means - centres).max() < 2e-3
+        assert fits[19]["sse"] < fits[6]["sse"] < fits[2]["sse"] < total
 
 
 def test_error_study_run_manifest_counts_written_outputs(spark, sf001, tmp_path):

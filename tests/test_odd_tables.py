@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope.plans import jobs, models
+from parcelscope.plans import homes, jobs, models
 from parcelscope.plans.reference_sql import REFERENCE_SQL
 from parcelscope.streaming import latest as stream_latest
 from parcelscope.streaming import monthly as stream_monthly
@@ -38,6 +38,7 @@ COLUMN_INDEPENDENT = {
     "outlier_rate": jobs.outlier_rate,
     "logerror_box_summary": jobs.logerror_box_summary,
     "quarantine_bad_records": jobs.quarantine_bad_records,
+    "infer_missing_values": homes.infer_missing_values,
     "baseline_metrics": models.baseline_metrics,
     "stream_latest_transactions": stream_latest.stream_latest_transactions,
     "stream_monthly_error_by_county": stream_monthly.stream_monthly_error_by_county,
