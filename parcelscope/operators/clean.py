@@ -28,9 +28,10 @@ def filter_categories(df: DataFrame, column: str, values: Sequence[str]) -> Data
     return df.where(F.col(column).isin(list(values)))
 
 
-def segment_and_complement(df: DataFrame, column: str, value) -> tuple[DataFrame, DataFrame]:
-    """Rows of one category, and every other row including those with a null category."""
-    hit = F.col(column).eqNullSafe(F.lit(value))
+def segment_and_complement(df: DataFrame, column: str, values: Sequence) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``column`` is one of ``values``, and every other row including those with a
+    null category. Without values the segment is empty."""
+    hit = F.coalesce(F.col(column).isin(list(values)), F.lit(False))
     return df.where(hit), df.where(~hit)
 
 

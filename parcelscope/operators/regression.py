@@ -55,9 +55,11 @@ def fit_linears(df: DataFrame, models: Mapping[str, Sequence[str]], label: str)
     points = VectorAssembler(inputCols=[f"c{i}" for i in range(len(columns))], outputCol="row").transform(
         df.select(*columns)
     ).select("row")
-    stats = points.select(Summarizer.metrics("count", "mean", "std").summary(F.col("row")).alias("s")).first()["s"]
-    if stats["count"] == 0:
+    moments = Summarizer.metrics("count", "mean", "std").summary(F.col("row"))
+    found = points.groupBy(F.lit("all")).agg(moments.alias("stats")).first()
+    if found is None:
         return {m: LinearFit(list(features), [0.0] * len(features), 0.0) for m, features in models.items()}
+    stats = found["stats"]
     mean, deviation = stats["mean"].toArray(), stats["std"].toArray()
     alike = np.eye(len(columns))
     if stats["count"] > 1:

@@ -7,7 +7,7 @@ variance) is null and never rejects.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -218,3 +218,16 @@ def chi_square_2x2(
         p.alias("p_value"),
         F.coalesce(p < F.lit(alpha), F.lit(False)).alias("reject_null"),
     )
+
+
+def stack_results(results: Mapping[str, DataFrame], name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of several results below each other, matched by column name; ``name`` holds
+    the result that a row comes from, and a field that a result lacks is null.
+
+    ``columns`` gives the order of the columns and may leave some out. No row is merged.
+    """
+    stacked = None
+    for key, result in results.items():
+        rows = result.select(F.lit(key).alias(name), *(c for c in result.columns if c != name))
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    return stacked.select(name, *columns) if columns else stacked

@@ -547,11 +547,15 @@ def _labelled_train(st: ErrorStudy) -> DataFrame:
 
 def ttest_by_cluster_greater(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
     """One-sided t-tests of each cluster's mean logerror and value against all other
-    train rows, for the non-geo (``cluster``) and geo (``cluster_geo``) clusterings."""
+    train rows, for the non-geo (``cluster``) and geo (``cluster_geo``) clusterings, with
+    the centre that a cluster's number stands for."""
     st = _study(spark, data_dir, params)
-    labelled = _labelled_train(st)
-    return ST.ttest_by_category(labelled, ["cluster", "cluster_geo"], ["logerror", "taxvaluedollarcnt"],
-                                st.params.alpha, "greater")
+    tests = ST.ttest_by_category(_labelled_train(st), ["cluster", "cluster_geo"], ["logerror", "taxvaluedollarcnt"],
+                                 st.params.alpha, "greater")
+    fits = {"cluster": SD.NON_GEO_CLUSTER_FEATURES, "cluster_geo": SD.GEO_CLUSTER_FEATURES}
+    centres = [(label, str(i), c) for label, features in fits.items() for i, c in enumerate(st.kmeans(features).centres)]
+    centres = spark.createDataFrame(centres, "category_column string, category_value string, centre array<double>")
+    return tests.join(centres, ["category_column", "category_value"], "left")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:

@@ -116,3 +116,8 @@ def test_median_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "y double")
     assert R.train_median(df, "y") == 2.5
     assert P.iqr_fences(df, "y").first()["q1"] == 1.75
+
+
+def test_linear_fit_without_rows(spark):
+    fit = R.fit_linear(spark.createDataFrame([], "a double, y double"), ["a"], "y")
+    assert (fit.coefficients, fit.intercept) == ([0.0], 0.0)
