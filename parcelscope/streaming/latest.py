@@ -1,114 +1,55 @@
 """Keep each parcel's latest sale records current as record files arrive.
 
-The source folder is read with Structured Streaming and a declared schema. Each
-micro-batch is reduced to its own latest records per parcel (a record older than a newer
-record of the same parcel can never be latest again) and appended to the table's change
-folder under its batch id. Writing a batch overwrites only ``batch_id=N``, so a batch
-replayed after a failure rewrites the same rows: with the checkpointed source offsets
-this gives exactly-once results across stops and restarts.
-
-Reading the table resolves it per parcel: the records on the greatest date among all
-changes, re-deliveries collapsed. :func:`compact` writes that resolved view as a new
-snapshot so that readers and later merges start from it instead of the whole history.
+The source folder is read with Structured Streaming and a declared schema. Every
+micro-batch is merged into a latest-records table under its batch number. The checkpoint
+keeps the files read so far, and the table skips a number it has already merged, so stops,
+failures and restarts neither lose nor repeat a record.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from parcelscope.operators.joins import latest_per_key
 from parcelscope.session import join_path, run_dir
 from parcelscope.sources import tables as T
-
-RECORD_COLUMNS = ["id", "parcelid", "transactiondate", "logerror"]
-
-
-def _resolve(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, "parcelid", "transactiondate", record_id="id").select(*RECORD_COLUMNS)
-
-
-def changes_path(table_dir: str) -> str:
-    return join_path(table_dir, "changes")
-
-
-def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Append one micro-batch's latest records under ``batch_id`` (idempotent)."""
-    latest = _resolve(batch.select(*RECORD_COLUMNS))
-    latest.write.mode("overwrite").parquet(join_path(changes_path(table_dir), f"batch_id={batch_id}"))
-
-
-def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest-records table: every record on its parcel's latest date."""
-    schema = T.PREDICTIONS_SCHEMA
-    changes = spark.read.schema(schema).option("basePath", changes_path(table_dir)).parquet(
-        join_path(changes_path(table_dir), "batch_id=*")
-    )
-    return _resolve(changes.select(*RECORD_COLUMNS))
+from parcelscope.streaming.latest_table import merge_batch, read_latest
 
 
 def start_latest_stream(
-    spark: SparkSession,
-    source_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-):
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None, processing_time: str | None = None,
+) -> StreamingQuery:
     """Start the stream from ``source_dir`` into the table at ``table_dir``.
 
-    With ``available_now`` it processes what has arrived and stops; otherwise it polls
-    every ``processing_time``. Returns the ``StreamingQuery``.
+    By default it processes what has arrived and stops; with ``processing_time``, such as
+    ``"1 minute"``, it goes on looking for new files.
     """
     reader = spark.readStream.schema(T.PREDICTIONS_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir).where(
-        F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull()
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, number: merge_batch(batch, table_dir, number)
     )
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName(f"latest_records_{abs(hash(table_dir)) % 10**8}")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def run_latest_stream(
-    spark: SparkSession,
-    source_dir: str,
-    table_dir: str,
-    checkpoint_dir: str | None = None,
-    glob: str = "*.parquet",
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str | None = None, glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process everything that has arrived, wait for it, and return the table."""
     checkpoint_dir = checkpoint_dir or join_path(table_dir, "_checkpoint")
-    query = start_latest_stream(spark, source_dir, table_dir, checkpoint_dir, glob, max_files_per_trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_latest_table(spark, table_dir)
-
-
-def compact(spark: SparkSession, table_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the resolved table to ``snapshot_dir`` (a new folder) and return it."""
-    read_latest_table(spark, table_dir).write.mode("errorifexists").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+    start_latest_stream(spark, source_dir, table_dir, checkpoint_dir, glob, max_files_per_trigger).awaitTermination()
+    return read_latest(spark, table_dir)
 
 
 def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sale-record files of ``data_dir`` into a latest-records table, stop,
     restart from the checkpoint (nothing is processed twice), and return the table."""
     table_dir = run_dir(spark, "stream_latest_transactions")
-    checkpoint = join_path(table_dir, "_checkpoint")
     # A pattern: a stream accepts a table that is a single file only by pattern.
     source = join_path(data_dir, "predictions_2017.parque[t]")
-    run_latest_stream(spark, source, table_dir, checkpoint)
-    return run_latest_stream(spark, source, table_dir, checkpoint)
+    run_latest_stream(spark, source, table_dir)
+    return run_latest_stream(spark, source, table_dir)
