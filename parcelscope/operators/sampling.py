@@ -11,7 +11,9 @@ and the bucket count is bounded by construction, so it is broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -73,12 +75,34 @@ def hash_order_key(key: Column, seed: int, mix: Column) -> Column:
     return F.pmod(upper + F.pmod(low, F.lit(65536)) * F.lit(2654435761) + mix, F.lit(4294967296))
 
 
-def three_way_sizes(n: Column, first: float = 0.8, second: float = 0.7) -> tuple[Column, Column]:
+def three_way_sizes(n: int, first: float = 0.8, second: float = 0.7) -> tuple[int, int]:
     """``(train_rows, train_plus_validate_rows)``: m = floor(first·n), train =
     floor(second·m), both floored in double arithmetic."""
-    m = F.floor(n.cast("double") * F.lit(first))
-    train = F.floor(m.cast("double") * F.lit(second))
-    return train, m
+    m = math.floor(n * first)
+    return math.floor(m * second), m
+
+
+def _cut(df: DataFrame, order: Sequence[str], rank: int, blocks: Sequence[tuple[int, int]]) -> tuple[tuple, int, int]:
+    """The values in ``order`` of the row at 1-based ``rank``, how many rows have exactly
+    these values, and how many of them lie at or before ``rank``.
+
+    The first of ``order`` is a 32-bit hash. ``blocks`` counts rows by its upper half; the
+    lower half is then counted within one block, and the further columns for one hash.
+    """
+    def step(counts: Sequence[tuple], left: int) -> tuple[object, int, int]:
+        for value, n in counts:
+            if left <= n:
+                return value, n, left
+            left -= n
+        raise ValueError("rank beyond the last row")
+
+    block, _, left = step(blocks, rank)
+    h = F.col(order[0])
+    within = df.where(F.shiftright(h, 16) == block).groupBy(h.alias("h")).count().orderBy("h")
+    value, _, left = step(within.collect(), left)
+    # Few different rows share a 32-bit hash; copies are counted.
+    rows = df.where(h == value).groupBy(*order).count().orderBy(*(F.col(c).asc_nulls_first() for c in order)).collect()
+    return step([(tuple(row)[:-1], row[-1]) for row in rows], left)
 
 
 def ordered_split(
@@ -94,19 +118,40 @@ def ordered_split(
     hash then ``tie_breakers``: the first floor(second·floor(first·n)) rows are train, the
     rest of the first floor(first·n) validate, the remainder test.
 
-    The result depends only on the row values, not on partitioning or input order (rows
-    equal in the hash and every tie breaker are interchangeable). Positions come from
-    :func:`number_rows`, so rows sharing one hash value never crowd one task.
+    The order values at the two cuts are found by counting, at most 65,536 counts at a time;
+    then every row is labelled by comparing it with them, so rows are neither sorted nor
+    shuffled. Only copies of a row that stand on both sides of a cut are numbered. The
+    result depends on the row values alone, not on partitioning or input order.
     """
     d = df.withColumn("_h", order_hash.cast("long"))
-    numbered = number_rows(d, ["_h", *tie_breakers], "_pos", total="_rows")
-    train, m = three_way_sizes(F.col("_rows"), first, second)
-    subset = (
-        F.when(F.col("_pos") <= train, F.lit(labels[0]))
-        .when(F.col("_pos") <= m, F.lit(labels[1]))
-        .otherwise(F.lit(labels[2]))
-    )
-    return numbered.withColumn(name, subset).drop("_h", "_pos", "_rows")
+    order = ["_h", *tie_breakers]
+    blocks = d.groupBy(F.shiftright("_h", 16).alias("b")).count().orderBy("b").collect()
+    place = F.struct(*order)
+    ranks = three_way_sizes(sum(n for _, n in blocks), first, second)
+    label = F.lit(labels[2])
+    torn: dict[tuple, tuple[Column, int, int]] = {}
+    for rank, lower in reversed(list(zip(ranks, labels))):
+        if rank:
+            values, copies, before = _cut(d, order, rank, blocks)
+            at = F.struct(*(F.lit(v).cast(d.schema[c].dataType).alias(c) for v, c in zip(values, order)))
+            label = F.when(place <= at, lower).otherwise(label)
+            if before < copies:
+                torn[values] = (place == at, rank - before, copies)
+    labelled = d.withColumn(name, label)
+    if torn:
+        # Copies of one row on both sides of a cut: their positions decide.
+        numbered, earlier, position = number_rows(d.where(_any(t[0] for t in torn.values())), order, "_pos"), 0, F.lit(0)
+        for _, (here, start, copies) in sorted(torn.items(), key=lambda t: t[1][1]):
+            position = F.when(here, F.col("_pos") + (start - earlier)).otherwise(position)
+            earlier += copies
+        by_position = F.when(position <= ranks[0], labels[0]).when(position <= ranks[1], labels[1]).otherwise(labels[2])
+        numbered = numbered.withColumn(name, by_position).drop("_pos")
+        labelled = labelled.where(~_any(t[0] for t in torn.values())).unionByName(numbered)
+    return labelled.drop("_h")
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
 
 
 def _sortable_double(df: DataFrame, column: str) -> Column:

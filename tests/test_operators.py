@@ -327,3 +327,18 @@ def test_cached_acquire_returns_the_same_types_on_a_hit(spark, tmp_path):
     assert sorted(second.collect(), key=lambda r: r["n"]) == [("010", 1, dt.date(2017, 1, 2)), (None, 2, None)]
     cached_acquire(spark, build, path, refresh=True)
     assert len(built) == 2
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 10, 301])
+def test_split_sizes_with_copies_on_both_sides_of_a_cut(spark, n):
+    # Three different rows and one hash for two of them: every cut falls among copies.
+    rows = [(i % 3, None if i % 3 == 0 else i % 3) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    h = F.when(F.col("k") < 2, 5).otherwise(4_000_000_000)
+    got = [(r["k"], r["subset"]) for r in S.ordered_split(df, h, ["k", "v"]).collect()]
+    known = int(n * 0.8)
+    train = int(known * 0.7)
+    order = {"train": 0, "validate": 1, "test": 2}
+    got.sort(key=lambda r: (r[0], order[r[1]]))
+    assert [k for k, _ in got] == sorted(k for k, _ in rows)
+    assert [s for _, s in got] == ["train"] * train + ["validate"] * (known - train) + ["test"] * (n - known)
