@@ -37,8 +37,8 @@ COMMON_ONE_IN = 20_000
 SMALL_SET = 64
 # Rounds of comparing each class with one other of its group.
 ROUNDS = 2
-# Buckets of the bit map that tells very different sets apart without their texts.
-BUCKET_BITS = 11
+# Bits per shingle, at least, of the map that tells different sets apart without their texts.
+MAP_BITS = 4
 # Classes of a group that are compared with as many others at a time.
 BLOCK = 1000
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
@@ -71,13 +71,20 @@ def set_code(shingles: np.ndarray) -> int:
 
 
 def bit_map(shingles: np.ndarray) -> np.ndarray:
-    """Which hash buckets hold a shingle, as 64-bit words. Two sets differ in at least as many
-    shingles as their maps in bits."""
-    held = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
-    held[shingles >> np.uint64(64 - BUCKET_BITS)] = 1
+    """Which hash buckets hold a shingle, as 64-bit words; the number of buckets is a power of
+    two that grows with the set. Two sets differ in at least as many shingles as their maps
+    in bits. Laying one half of a map over the other gives the map of half the buckets."""
+    buckets = 1 << max(6, (MAP_BITS * len(shingles) - 1).bit_length())
+    held = np.zeros(buckets, dtype=np.uint8)
+    held[shingles & np.uint64(buckets - 1)] = 1
     return np.packbits(held).view(np.int64)
 
 
+def halved(maps: np.ndarray) -> np.ndarray:
+    half = maps.shape[-1] // 2
+    return maps[..., :half] | maps[..., half:]
+
+
 @dataclass
 class Common:
     """Sorted hashes of the common shingles, and for each the magnitude of its frequency."""
@@ -175,12 +182,25 @@ def _side(texts: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def _near(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (codes ``a``, ``b``) whose bit maps allow enough similarity."""
-    bits = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    """Those of ``pairs`` (codes ``a``, ``b``) whose sizes and bit maps allow enough similarity."""
     near = pairs.join(_side(texts, "a", "size", "bits"), "a").join(_side(texts, "b", "size", "bits"), "b")
-    return near.where(differing <= allowed).select("a", "b")
+    near = near.where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-6)
+    words = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def fitted(bits: str) -> Column:
+        laid_over = F.zip_with(
+            F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseOR(y)
+        )
+        return F.when(F.size(bits) > words, laid_over).otherwise(F.col(bits))
+
+    bits = F.zip_with(fitted("bits_a"), fitted("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return near.where(differing <= _allowed(F.col("size_a") + F.col("size_b"), threshold)).select("a", "b")
+
+
+def _allowed(sizes, threshold: float):
+    """In how many shingles two sets may differ at most, given the sum of their sizes."""
+    return sizes * ((1 - threshold) / (1 + threshold)) + 1e-6
 
 
 def _near_in_groups(grouped: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -204,21 +224,34 @@ def _near_in_groups(grouped: DataFrame, texts: DataFrame, threshold: float) -> D
         code, root, size, block, low, high = (
             rows[c].to_numpy() for c in ("code", "root", "size", "block", "low", "high")
         )
-        bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
+        # Bits are counted in the absolute value of signed numbers, so the maps must be unsigned.
+        bits = [words.view(np.uint64) for words in rows["bits"]]
+        length = np.array([len(words) for words in bits])
         a, b = [], []
         for start, end in zip(bounds[:-1], bounds[1:]):
             at = np.arange(start, end)
             left, right = at[block[at] == low[start]], at[block[at] == high[start]]
+            # Sets of similar sizes have maps of equal length, or of twice the length.
+            maps = {n: np.stack([bits[j] for j in right[length[right] == n]]) for n in np.unique(length[right])}
             for i in left:
-                others = right[(root[right] != root[i]) & ((code[right] > code[i]) | (low[start] != high[start]))]
-                differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-                allowed = (size[others] + size[i]) * ((1 - threshold) / (1 + threshold)) + 1e-6
-                near = others[differing <= allowed]
-                a.append(np.full(len(near), code[i]))
-                b.append(code[near])
+                own = bits[i]
+                for n, others_maps in maps.items():
+                    if not length[i] <= 2 * n <= 4 * length[i]:
+                        continue
+                    others = right[length[right] == n]
+                    apart = (root[others] != root[i]) & ((code[others] > code[i]) | (low[start] != high[start]))
+                    apart &= np.minimum(size[others], size[i]) >= threshold * np.maximum(size[others], size[i]) - 1e-6
+                    if not apart.any():
+                        continue
+                    theirs = halved(others_maps[apart]) if n > length[i] else others_maps[apart]
+                    mine = halved(own) if n < length[i] else own
+                    differing = np.bitwise_count(theirs ^ mine).sum(axis=1)
+                    near = others[apart][differing <= _allowed(size[others[apart]] + size[i], threshold)]
+                    a.append(np.full(len(near), code[i]))
+                    b.append(code[near])
         if a:
             a, b = np.concatenate(a), np.concatenate(b)
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
     blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("group")) / BLOCK)
     rows = grouped.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
