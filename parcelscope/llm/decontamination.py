@@ -87,11 +87,12 @@ class PhraseIndex:
         )
         present = written(expected, "expected_words").join(self.postings, ["doc_id", "position", "term_id"])
         along = Window.partitionBy("doc_id", "item", "shift").orderBy("position")
-        run = F.col("position") - F.row_number().over(along)
+        # Repeated rows of a document repeat its postings; equal positions count once.
+        run = F.col("position") - F.dense_rank().over(along)
         return (
             present.withColumn("_run", run)
             .groupBy("doc_id", "item", "shift", "length", "_run")
-            .agg(F.min("position").alias("start"), F.count(F.lit(1)).alias("words"))
+            .agg(F.min("position").alias("start"), (F.max("position") - F.min("position") + 1).alias("words"))
             .where(F.col("words") >= F.least(F.lit(self.width), F.col("length")))
             .select("doc_id", "item", "start", "words")
         )
@@ -139,7 +140,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, width: int = 10) ->
     """Every document with its word count and what :func:`contamination` found in it.
 
     Null texts have no words and are clean; with an empty benchmark every document is.
-    Documents are told apart by ``doc_id``; other columns are not looked at.
+    Documents are told apart by ``doc_id``: repeated rows share one finding, and a document
+    without id is reported clean. Other columns are not looked at.
     """
     hits = written(contamination(docs, items, width), "contaminated").withColumnRenamed("doc_id", "_doc")
     ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
