@@ -204,14 +204,14 @@ def licenses_found(docs: DataFrame) -> DataFrame:
     that match, and ``sentence_ids``, the known sentences in order of appearance.
 
     A rule contained in a longer matching rule is not reported. Null, empty and unlicensed
-    texts give empty lists.
+    texts give empty lists. Repeated rows share one finding; a document without id has none.
     """
     known = known_sentences(docs.sparkSession)
     sentences = sentence_rows(docs, "doc_id", F.col("text")).join(F.broadcast(known), "sentence", "left")
     ids = F.when(F.col("sentence_id").isNotNull(), F.array("sentence_id")).otherwise(named_sentences(F.col("sentence")))
     hits = sentences.select("doc_id", "reading", "position", F.explode(ids).alias("sentence_id"))
     chain = hits.groupBy("doc_id", "reading").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "sentence_id"))), lambda h: h["sentence_id"]).alias(
+        F.transform(F.array_sort(F.collect_set(F.struct("position", "sentence_id"))), lambda h: h["sentence_id"]).alias(
             "ids"
         )
     )
