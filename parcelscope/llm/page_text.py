@@ -44,17 +44,24 @@ MAIN_ELEMENTS = frozenset(["article", "main"])
 # Elements whose class and id describe the page. A head has no text of its own: what follows an
 # unclosed one belongs to the body.
 WHOLE_PAGE = frozenset(["html", "head", "body", "main"])
-# Words in class and id attributes that mark what is not the article.
+# Words in class and id attributes that mark what is not the article. The second group has
+# other meanings too, so there the word must be the whole name or start a usual compound.
 TEMPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|popup|modal|sidebar|"
-    r"menu|nav|navbar|breadcrumbs?|footer|masthead|related|share|social|newsletter|subscribe|comments?|respond|disqus)"
-    r"(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|cookies?|consent|popup|modal|sidebar|"
+    r"nav|navbar|breadcrumbs?|footer|masthead|newsletter|subscribe|comments?|disqus)(?:$|[\s_-])"
+    r"|(?:^|\s)(?:(?:site|page|main|top)[_-])?(?:banner|notice|menu|related|share|social|respond)"
+    r"(?:[_-](?:bar|box|buttons?|icons?|items?|links?|list|posts?|articles?|stories|wrap(?:per)?))?(?:$|\s)",
     re.IGNORECASE,
 )
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 
+def names_template(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is not part of the article."""
+    return any(TEMPLATE_NAMES.search("".join(m)) for m in NAMING.findall(attributes))
+
+
 def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
     """``(line, in_article, in_template)`` for each block of text, in page order: references
     decoded, white space collapsed, empty blocks left out. A null page has no lines.
@@ -68,6 +75,8 @@ def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
     open_elements: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     article = template = False
     named: tuple[int, ...] = ()
+    # Whether the open paragraph says that it is template. Any block ends a paragraph.
+    paragraph = False
     around_main: set[int] = set()
     seen: set[str] = set()
     end = 0
@@ -76,7 +85,7 @@ def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
     def close_block() -> None:
         line = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if line:
-            lines.append((line, article, template, named))
+            lines.append((line, article, template or paragraph, named))
         parts.clear()
 
     for tag in MARKUP.finditer(page):
@@ -87,6 +96,7 @@ def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
             parts.append(" ")
         if name in BLOCKS:
             close_block()
+            paragraph = name == "p" and not tag[2] and names_template(tag[4])
         if not name or name in VOID or name == "p":
             continue
         if tag[2]:
@@ -100,9 +110,8 @@ def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
             if name in MAIN_ELEMENTS and name not in seen:
                 seen.add(name)
                 around_main.update(named)
-            names = " ".join("".join(m) for m in NAMING.findall(tag[4]))
             marked = name in TEMPLATE_ELEMENTS or (name == "header" and not article)
-            by_name = not marked and name not in WHOLE_PAGE and bool(TEMPLATE_NAMES.search(names))
+            by_name = not marked and name not in WHOLE_PAGE and names_template(tag[4])
             if (marked or by_name) and not (template or named) and name not in BLOCKS:
                 close_block()
             article, template = article or name in MAIN_ELEMENTS, template or marked
@@ -203,8 +212,9 @@ def nearest_by_url(pages: DataFrame, key: str, url: Column, codes: Column) -> Da
 
 def extracted(pages: DataFrame, key: str, url: Column, page: Column) -> DataFrame:
     """``key, url, text`` for every row of ``pages``; the text is empty where nothing of the
-    page is left. ``key`` tells pages apart."""
-    near = written(nearest_by_url(pages, key, url, _codes(page)), "page_neighbours").withColumnRenamed(key, "_key")
+    page is left. ``key`` tells pages apart; repeated rows each get the text."""
+    near = nearest_by_url(pages, key, url, _codes(page)).dropDuplicates([key])
+    near = written(near, "page_neighbours").withColumnRenamed(key, "_key")
     rows = pages.select(F.col(key), url.alias("url"), page.alias("page"))
     return rows.join(near, F.col(key) == F.col("_key"), "left").select(
         key, "url", _main_text("page", "neighbour").alias("text")
