@@ -74,11 +74,17 @@ def hilbert_shards(
 
     Shard sizes differ by at most one row. Nulls take the lowest code of their column;
     rows alike in all dimensions follow ``tie_break``; repeated rows each get a slot; an
-    empty frame gives an empty result. Columns of ``df`` named like the added ones or with
-    a leading underscore are replaced.
+    empty frame gives an empty result. Columns of ``df`` named like the added ones are
+    replaced, all others stay.
     """
-    codes = [f"_code{i}" for i in range(len(dimensions))]
-    for column, code in zip(dimensions, codes):
+    added, names = ("shard", "slot", "curve"), [f"dimension{i}" for i in range(len(dimensions))]
+    ties = [f"tie{i}" for i in range(len(tie_break))]
+    df = df.select(
+        F.struct(*(c for c in df.columns if c not in added)).alias("row"),
+        *(F.col(c).alias(n) for c, n in zip(dimensions, names)), *(c.alias(n) for c, n in zip(tie_break, ties)),
+    )
+    codes = [f"code{i}" for i in range(len(dimensions))]
+    for column, code in zip(names, codes):
         df = quantised(df, column, bits, code)
 
     @F.pandas_udf("long")
@@ -86,14 +92,14 @@ def hilbert_shards(
         return pd.Series(hilbert_index(np.stack([c.to_numpy() for c in columns], axis=1), bits))
 
     df = df.withColumn("curve", on_curve(*codes)).drop(*codes)
-    placed = with_positions(df, [F.col("curve"), *tie_break], "_at", "_rows")
+    placed = with_positions(df, [F.col("curve"), *map(F.col, ties)], "_at", "_rows")
     shard = F.expr(f"_at * {n_shards} div _rows")
     first = F.expr(f"(_shard * _rows + {n_shards - 1}) div {n_shards}")
     return (
         placed.withColumn("_shard", shard)
         .withColumn("slot", F.col("_at") - first)
         .withColumn("shard", F.col("_shard").cast("int"))
-        .drop("_shard", "_at", "_rows")
+        .select("row.*", *added)
     )
 
 
