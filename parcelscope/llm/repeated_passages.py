@@ -217,7 +217,8 @@ def deduplicated(docs: DataFrame, key: str, text: Column, length: int = 400) ->
     """``key, n_bytes, n_removed, n_spans, kept`` (the bytes left) for every row of ``docs``.
 
     Null and empty texts stay empty. All occurrences of a repeated passage go, the first
-    one too. Removal may cut a multi-byte character, so the rest is binary.
+    one too. Removal may cut a multi-byte character, so the rest is binary. A text without key
+    counts as an occurrence, but nothing is removed from it.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
