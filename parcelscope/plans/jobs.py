@@ -17,7 +17,6 @@ from parcelscope.operators import cluster as K
 from parcelscope.operators import features as FE
 from parcelscope.operators import joins as J
 from parcelscope.operators import profile as P
-from parcelscope.operators import regression as R
 from parcelscope.operators import sampling as S
 from parcelscope.operators import stats as ST
 from parcelscope.plans import study as SD
