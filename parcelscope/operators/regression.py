@@ -81,6 +81,61 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearFit:
     return fit_linears(df, {"fit": features}, label)["fit"]
 
 
+def backtest(df: DataFrame, period: str, models: Mapping[str, Sequence[str]], label: str) -> list[dict]:
+    """The root mean squared error of each model in every period, fitted on the rows of all
+    earlier periods; ``models`` names the features of each, none for a constant.
+
+    One aggregate gives the cross-products of all features per period. Their running totals
+    are all that a fit needs, and a period's own products all that its errors need, so the
+    rows are read once, however many periods there are. Returns one dict per period with
+    earlier rows: ``period``, ``n_train``, ``n_test`` and an error per model.
+
+    A feature that is constant on the earlier rows gets coefficient 0. Where the others
+    determine each other, the error is None. Missing values are not allowed; features far
+    from 0 for their spread lose digits.
+    """
+    names = list(dict.fromkeys(f for features in models.values() for f in features))
+    columns = [F.lit(1.0), *(F.col(c).cast("double") for c in [*names, label])]
+    upper = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    rows = df.groupBy(period).agg(
+        F.array(*(F.sum(columns[i] * columns[j]) for i, j in upper)).alias("products"),
+        F.array(*map(F.min, columns)).alias("low"),
+        F.array(*map(F.max, columns)).alias("high"),
+    ).orderBy(period).collect()
+    earlier, low, high = np.zeros((len(columns), len(columns))), np.inf, -np.inf
+    results = []
+    for row in rows:
+        own = np.zeros_like(earlier)
+        for (i, j), total in zip(upper, row["products"]):
+            own[i, j] = own[j, i] = total
+        if earlier[0, 0]:
+            errors = {}
+            for model, features in models.items():
+                at = [i for i in (1 + names.index(f) for f in features) if low[i] < high[i]]
+                line = _line(earlier, at)
+                errors[model] = None if line is None else float(np.sqrt(max(line @ own @ line, 0) / own[0, 0]))
+            results.append({"period": row[period], "n_train": int(earlier[0, 0]), "n_test": int(own[0, 0]), **errors})
+        earlier, low, high = earlier + own, np.minimum(low, row["low"]), np.maximum(high, row["high"])
+    return results
+
+
+def _line(products: np.ndarray, at: Sequence[int]) -> np.ndarray | None:
+    """Weights of the intercept, the features and the label that give a row's residual, from
+    the cross-products of the fitting rows; None if the features ``at`` are dependent."""
+    mean = products[0] / products[0, 0]
+    centred = products - products[0, 0] * np.outer(mean, mean)
+    line = np.zeros(len(products))
+    line[-1] = 1
+    if at:
+        deviation = np.sqrt(np.diag(centred)[at])
+        alike = centred[np.ix_(at, at)] / np.outer(deviation, deviation)
+        if not np.isfinite(alike).all() or np.linalg.eigvalsh(alike)[0] < 1e-10:
+            return None
+        line[at] = -np.linalg.solve(alike, centred[at, -1] / deviation) / deviation
+    line[0] = -line[1:] @ mean[1:]
+    return line
+
+
 def train_mean(df: DataFrame, label: str) -> float:
     return df.agg(F.avg(F.col(label).cast("double"))).first()[0]
 

@@ -150,6 +150,60 @@ def ttest_by_category(
     return out
 
 
+def ttest_by_neighbourhood(df: DataFrame, x: str, y: str, measure: str) -> DataFrame:
+    """One-sample t-test of the rows in and around each grid cell (whole numbers ``x``, ``y``)
+    against the mean of all other rows.
+
+    One row per cell that holds any: ``n``, and over the cell and its eight neighbours
+    ``n_around``, ``mean_around``, ``t_stat`` and ``p_value`` (two-sided; null where undefined).
+    Rows without a cell count among the others only; ``measure`` must not be missing. Rows
+    are added up per cell first, so at most nine partial results meet in a neighbourhood.
+    """
+    value = F.col(measure).cast("double")
+    total = df.agg(F.count(value).alias("n"), F.sum(value).alias("sum")).first()
+    cells = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y).agg(
+        F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("var"),
+        F.min(value).alias("low"), F.max(value).alias("high"),
+    )
+    step = F.explode(F.array(*(F.lit(d) for d in (-1, 0, 1))))
+    spread = cells.withColumn("_dx", step).withColumn("_dy", step)
+    own = F.when((F.col("_dx") == 0) & (F.col("_dy") == 0), F.col("n"))
+    around = spread.groupBy((F.col(x) + F.col("_dx")).alias(x), (F.col(y) + F.col("_dy")).alias(y)).agg(
+        F.max(own).alias("n"), F.sum("n").alias("n_around"),
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
+        F.collect_list(F.struct("n", "mean", "var")).alias("_parts"),
+        (F.min("low") < F.max("high")).alias("_varies"),
+    ).where(F.col("n").isNotNull())
+    squares = F.aggregate(
+        "_parts", F.lit(0.0), lambda s, p: s + p["n"] * (p["var"] + (p["mean"] - F.col("mean")) * (p["mean"] - F.col("mean")))
+    )
+    rest = F.lit(total["n"]) - F.col("n_around")
+    stats = around.select(
+        x, y, F.col("n").alias("n_cell"), F.col("n_around").alias("n"), "mean",
+        F.when(F.col("_varies"), F.sqrt(F.try_divide(squares, F.col("n_around") - 1))).alias("sd"),
+        F.try_divide(F.lit(total["sum"]) - F.col("n_around") * F.col("mean"), rest).alias("mu0"),
+    )
+    t = _t_stat(stats)
+    return stats.select(
+        x, y, F.col("n_cell").alias("n"), F.col("n").alias("n_around"), F.col("mean").alias("mean_around"),
+        t.alias("t_stat"), t_two_sided_p(t, F.col("n") - 1).alias("p_value"),
+    )
+
+
+def with_adjusted_p(tests: DataFrame, p: str, name: str) -> DataFrame:
+    """Add ``name``: the p-values adjusted for the number of tests, so that of those below a
+    level at most that share is expected to be false discoveries. Null where ``p`` is.
+
+    The ranking window holds all tests, one row each, not the rows that they were made on.
+    """
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col(p).asc_nulls_last())
+    up_to = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    beyond = order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    scaled = F.col(p) * F.count(p).over(Window.partitionBy(F.lit(0))) / F.count(p).over(up_to)
+    ranked = tests.withColumn("_scaled", scaled)
+    return ranked.withColumn(name, F.when(F.col(p).isNotNull(), F.min("_scaled").over(beyond))).drop("_scaled")
+
+
 def ttest_level_greater(
     df: DataFrame, category: str, level, measure: str, alpha: float = 0.05
 ) -> DataFrame:

@@ -156,6 +156,18 @@ SELECT r.id, r.parcelid, r.transactiondate, r.logerror, p.id AS property_id, p.r
 FROM rec r JOIN properties_2017 p ON p.parcelid = r.parcelid
 """
 
+RECENT_MARKET_CONTEXT_SQL = """
+WITH sale AS (
+  SELECT r.id, p.regionidzip, r.transactiondate, r.logerror
+  FROM (SELECT DISTINCT id, parcelid, logerror, transactiondate FROM predictions_2017) r
+  JOIN properties_2017 p ON p.parcelid = r.parcelid WHERE r.transactiondate IS NOT NULL
+)
+SELECT s.id, s.regionidzip, s.transactiondate, count(e.id) AS n_recent, avg(e.logerror) AS mean_recent
+FROM sale s LEFT JOIN sale e ON e.regionidzip = s.regionidzip
+  AND e.transactiondate BETWEEN s.transactiondate - 90 AND s.transactiondate - 1
+GROUP BY ALL
+"""
+
 LOOKUP_DESCRIPTIONS_SQL = f"""
 SELECT p.id, p.parcelid, {_LOOKUP_DESCS}
 FROM properties_2017 p
@@ -524,6 +536,7 @@ REFERENCE_SQL: dict[str, str] = {
     "latest_transaction_per_parcel": LATEST_TRANSACTION_PER_PARCEL_SQL,
     "latest_date_per_parcel": LATEST_DATE_PER_PARCEL_SQL,
     "transactions_with_properties": TRANSACTIONS_WITH_PROPERTIES_SQL,
+    "recent_market_context": RECENT_MARKET_CONTEXT_SQL,
     "lookup_descriptions": LOOKUP_DESCRIPTIONS_SQL,
     "single_unit_filter": SINGLE_UNIT_FILTER_SQL,
     "distinct_land_uses": DISTINCT_LAND_USES_SQL,
