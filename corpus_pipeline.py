@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm import decontamination, language, mixing, sharding, similar_texts
 from parcelscope.llm.queries import LANGUAGES, N_SHARDS, table
-from parcelscope.llm.storage import written
+from parcelscope.llm.storage import temporary_tables, written
 from parcelscope.llm.text import SPACED_WORD, count_matches
 
 
@@ -72,8 +72,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of ``data_dir``."""
+    """All stages over the ``documents`` of ``data_dir``. What a stage writes on the way to its
+    result is deleted once the result is written."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name)
+        with temporary_tables(spark):
+            docs = written(stage(spark, docs, data_dir), name, lasting=True)
     return docs
