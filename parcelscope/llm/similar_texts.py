@@ -311,14 +311,18 @@ def similarity_components(
     # Groups of the same classes have the same number and are kept once.
     shared = signed.select("code", several.alias("several"), F.bit_xor("code").over(same).alias("group"))
     shared = written(shared.where("several").select("group", "code").distinct(), "groups")
-    involved = written(classes.join(shared.select("code").distinct(), "code"), "candidates")
+    groups_of = shared.groupBy("code").agg(F.count(F.lit(1)).alias("n_groups"))
+    involved = written(classes.join(groups_of, "code"), "candidates")
     texts = involved.join(rows.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key"))
     texts = written(_with_maps(texts, words), "candidate_texts")
 
     found = texts.select(F.col("code").alias("node"), F.col("code").alias("root"))
     for turn in range(ROUNDS):
         grouped = shared.join(found, F.col("code") == F.col("node")).select("group", "code", "root")
-        chosen = F.min(F.struct(F.xxhash64(F.lit(turn), "code"), "code", "root")).over(Window.partitionBy("group"))
+        grouped = grouped.join(involved.select("code", "n_groups"), "code")
+        # Near copies resemble their original more than each other, and it is in most groups.
+        first = F.col("n_groups") if turn == 0 else F.lit(0)
+        chosen = F.max(F.struct(first, F.xxhash64(F.lit(turn), "code"), "code", "root")).over(Window.partitionBy("group"))
         spokes = grouped.withColumn("hub", chosen).where("root != hub.root")
         spokes = spokes.select(F.col("hub.code").alias("a"), F.col("code").alias("b")).distinct()
         linked = _similar(_near(spokes, texts, threshold), texts, words, threshold)
