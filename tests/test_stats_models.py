@@ -68,6 +68,25 @@ def test_kmeans_fixed_point(spark):
     assert sum(r["sse"] for r in summary) == 4.0 and [r["n"] for r in summary] == [2, 2]
 
 
+def test_kmeans_starts_differ_where_rows_share_their_features(spark):
+    # 3,000 homes at each of twelve places: a sample drawn by place alone would see two of them.
+    df = spark.range(36000).selectExpr("id", "cast(id % 12 as double) as a", "cast(id % 12 % 5 as double) as b")
+    (_, cost, centres), = K.elbow(df, ["a", "b"], [12])
+    assert len(centres) == 12 and cost < 1e-6
+
+
+def test_kmeans_elbow_falls_with_every_further_cluster(spark):
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame([tuple(map(float, p)) for p in rng.random((600, 2))], "a double, b double")
+    costs = [cost for _, cost, _ in K.elbow(df, ["a", "b"], range(2, 9))]
+    assert costs == sorted(costs, reverse=True)
+
+
+def test_equally_near_centres_share_no_row():
+    (total,) = K.nearest_sums(np.array([[1.0], [3.0]]), [np.array([[0.0], [2.0]])])
+    assert total[:, 0].tolist() == [1, 1] and total[:, 2].tolist() == [1, 3]
+
+
 def test_kmeans_laws_on_planted_clusters(spark):
     rng = np.random.default_rng(5)
     pts = np.concatenate([rng.normal(c, 0.3, size=(60, 2)) for c in ((0, 0), (5, 5), (0, 8))])
