@@ -1,18 +1,17 @@
 """Least-squares regression, constant baselines and error metrics.
 
-Fitting uses MLlib's summary and correlation matrix: executors accumulate the moments of all
-features together, the driver solves the small system of each model. Scoring is one grouped
+Executors add up the cross-products of all features together, the driver solves the small
+system of each model. Scoring is one grouped
 aggregate over every model and subset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,24 +50,17 @@ def fit_linears(df: DataFrame, models: Mapping[str, Sequence[str]], label: str)
     everything is 0. Predictions do not depend on feature scaling.
     """
     names = list(dict.fromkeys(f for features in models.values() for f in features))
-    columns = [F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate([*names, label])]
-    points = VectorAssembler(inputCols=[f"c{i}" for i in range(len(columns))], outputCol="row").transform(
-        df.select(*columns)
-    ).select("row")
-    moments = Summarizer.metrics("count", "mean", "std").summary(F.col("row"))
-    found = points.groupBy(F.lit("all")).agg(moments.alias("stats")).first()
+    found = _moments(df.select(*(F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate([*names, label]))))
     if found is None:
         return {m: LinearFit(list(features), [0.0] * len(features), 0.0) for m, features in models.items()}
-    stats = found["stats"]
-    mean, deviation = stats["mean"].toArray(), stats["std"].toArray()
-    alike = np.eye(len(columns))
-    if stats["count"] > 1:
-        alike = Correlation.corr(points, "row").first()[0].toArray()
+    mean, products, varies = found
+    deviation = np.where(varies, np.sqrt(np.diag(products)), 1.0)
+    alike = products / np.outer(deviation, deviation)
     fits = {}
     for model, features in models.items():
         at = [names.index(f) for f in features]
-        varying = [i for i in at if deviation[i] > 0 and deviation[-1] > 0]
-        slopes = np.zeros(len(columns))
+        varying = [i for i in at if varies[i] and varies[-1]]
+        slopes = np.zeros(len(mean))
         if varying:
             solved = np.linalg.lstsq(alike[np.ix_(varying, varying)], alike[varying, -1], rcond=1e-12)[0]
             slopes[varying] = solved * deviation[-1] / deviation[varying]
@@ -76,6 +68,40 @@ def fit_linears(df: DataFrame, models: Mapping[str, Sequence[str]], label: str)
     return fits
 
 
+def _moments(points: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Means of all columns, their cross-products around the means, and which columns vary,
+    from one pass over the rows; None without rows.
+
+    Values are taken relative to those of some row, so that columns far from 0 keep their digits.
+    """
+    some = points.first()
+    if some is None:
+        return None
+    origin = np.nan_to_num(np.array(some, dtype=float))
+    names = [f"p{i}" for i in range(len(origin) + 1)]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, low, high = np.zeros((len(names), len(names))), np.inf, -np.inf
+        for batch in batches:
+            if len(batch):
+                rows = np.column_stack([np.ones(len(batch)), batch.to_numpy(dtype=float) - origin])
+                if not np.isfinite(rows).all():
+                    raise ValueError("a regression needs rows without missing values")
+                total += rows.T @ rows
+                low, high = np.minimum(low, rows.min(axis=0)), np.maximum(high, rows.max(axis=0))
+        yield pd.DataFrame(total, columns=names).assign(low=low, high=high, line=range(len(names)))
+
+    schema = ", ".join(f"{c} double" for c in (*names, "low", "high")) + ", line int"
+    # One line per column reaches the driver.
+    lines = points.mapInPandas(add_up, schema).groupBy("line").agg(
+        *(F.sum(c).alias(c) for c in names), F.min("low").alias("low"), F.max("high").alias("high")
+    ).orderBy("line").toPandas()
+    total = lines[names].to_numpy()
+    offset = total[0, 1:] / total[0, 0]
+    products = total[1:, 1:] - total[0, 0] * np.outer(offset, offset)
+    return origin + offset, products, (lines["low"] < lines["high"]).to_numpy()[1:]
+
+
 def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearFit:
     """One regression of :func:`fit_linears`."""
     return fit_linears(df, {"fit": features}, label)["fit"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from parcelscope.operators import chart_data as V
@@ -140,3 +142,15 @@ def test_median_interpolates(spark):
 def test_linear_fit_without_rows(spark):
     fit = R.fit_linear(spark.createDataFrame([], "a double, y double"), ["a"], "y")
     assert (fit.coefficients, fit.intercept) == ([0.0], 0.0)
+
+
+def test_regression_keeps_its_digits_far_from_zero(spark):
+    df = spark.range(200).selectExpr("id % 7 + 1e9 as a", "0.1 as still", "3 * (id % 7) + 5 as y")
+    fit = R.fit_linear(df, ["a", "still"], "y")
+    assert math.isclose(fit.coefficients[0], 3.0, rel_tol=1e-9) and fit.coefficients[1] == 0.0
+
+
+def test_regression_refuses_missing_values(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (None, 3.0), (4.0, 1.0)], "a double, y double")
+    with pytest.raises(PythonException, match="missing"):
+        R.fit_linear(df, ["a"], "y")
