@@ -99,6 +99,16 @@ def test_near_matches_take_any_order(spark):
     assert {r["doc_id"] for r in found} == {1}
 
 
+def test_quality_training_takes_the_first_short_documents(spark):
+    docs = spark.createDataFrame([(i, f"Line {i}.\n" * (i % 5 + 1)) for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as label").where("doc_id < 30")
+    features, marks = line_quality.training_sample(docs, labels, max_docs=8, max_lines=4)
+    short = docs.join(labels, "doc_id").where("size(split(text, '\n')) <= 4")
+    expected = short.orderBy(F.xxhash64("doc_id"), "doc_id").limit(8).collect()
+    assert marks == [r["label"] for r in expected]
+    assert [len(f) for f in features] == [len(r["text"].split("\n")) for r in expected]
+
+
 def test_line_model_learns_chains():
     rng = np.random.default_rng(0)
     good = [line_quality.line_features("\n".join(prose(int(s), 12) + "." for s in rng.integers(0, 999, 6)))[0] for _ in range(40)]
