@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import clean_float
 from parcelscope.operators.profile import _join_on_keys, quantile_table
+from parcelscope.operators.stats import pair_sums
 
 
 def histogram_bins(n: int, lo: float, hi: float, iqr: float | None) -> int:
@@ -136,40 +137,15 @@ def box_summary_by_group(df: DataFrame, column: str, group: str | None = None, k
 
 
 def pairwise_trend(df: DataFrame, x_columns: Sequence[str], y_columns: Sequence[str]) -> DataFrame:
-    """Least-squares line y = intercept + slope·x for every ordered pair, in one
-    aggregate over pairwise-complete rows. Constant x gives nulls; a self-pair is the
-    identity line exactly."""
-    pairs = [(a, b) for a in x_columns for b in y_columns]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = clean_float(df, a).cast("double"), clean_float(df, b).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-            F.regr_avgx(y, x).alias(f"ax{i}"),
-            F.regr_avgy(y, x).alias(f"ay{i}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        varies = F.col(f"sxx{i}") > 0
-        if a == b:
-            slope = F.when(varies, F.lit(1.0))
-            intercept = F.when(varies, F.lit(0.0))
-        else:
-            slope = F.when(varies, F.col(f"sxy{i}") / F.col(f"sxx{i}"))
-            intercept = F.when(varies, F.col(f"ay{i}") - slope * F.col(f"ax{i}"))
-        structs.append(
-            F.struct(
-                F.lit(a).alias("x_column"),
-                F.lit(b).alias("y_column"),
-                F.col(f"n{i}").cast("long").alias("n"),
-                slope.cast("double").alias("slope"),
-                intercept.cast("double").alias("intercept"),
-            )
-        )
-    return wide.select(F.inline(F.array(*structs)))
+    """Least-squares line y = intercept + slope·x for every ordered pair over
+    pairwise-complete rows. Constant x gives nulls; a self-pair is the identity line exactly."""
+    sums = pair_sums(df, [(a, b) for a in x_columns for b in y_columns])
+    same = F.col("x") == F.col("y")
+    slope = F.when(F.col("sxx") > 0, F.when(same, 1.0).otherwise(F.col("sxy") / F.col("sxx")))
+    intercept = F.when(same & slope.isNotNull(), 0.0).otherwise(F.col("ay") - slope * F.col("ax"))
+    return sums.select(
+        F.col("x").alias("x_column"), F.col("y").alias("y_column"), "n", slope.alias("slope"), intercept.alias("intercept")
+    )
 
 
 def category_measure_summary(df: DataFrame, category: str, measures: Sequence[str], z: float = 1.96) -> DataFrame:

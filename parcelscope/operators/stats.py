@@ -19,33 +19,38 @@ from parcelscope.functions.distributions import chi2_upper_p, t_two_sided_p, t_t
 TTEST_COLUMNS = ["category_column", "category_value", "measure", "n", "t_stat", "p_value", "reject_null"]
 
 
+def pair_sums(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair of columns ``x`` and ``y``, in the order given (``pair`` from 0): ``n`` rows that
+    have both, their means ``ax``, ``ay`` and centred sums ``sxx``, ``syy``, ``sxy``.
+
+    Every row is spread over the pairs, so the aggregate stays as small as that of a single
+    pair; the sums of all pairs side by side are too many for Spark to compile.
+    """
+    columns = list(dict.fromkeys(c for pair in pairs for c in pair))
+    values = df.select(F.array(*(clean_float(df, c).cast("double") for c in columns)).alias("_v"))
+    places = F.array(*(F.struct(F.lit(columns.index(a)).alias("x"), F.lit(columns.index(b)).alias("y")) for a, b in pairs))
+    spread = values.select("_v", F.posexplode(places).alias("pair", "_at"))
+    x, y = F.get("_v", F.col("_at.x")), F.get("_v", F.col("_at.y"))
+    found = spread.groupBy("pair").agg(
+        F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("ax"), F.regr_avgy(y, x).alias("ay"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
+    )
+    names = F.array(*(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs))
+    # Pairs are listed even where there are no rows at all.
+    listed = df.sparkSession.range(1).select(F.posexplode(names).alias("pair", "_v")).select("pair", "_v.x", "_v.y")
+    return listed.join(F.broadcast(found), "pair", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+
+
 def pearson_pairs(df: DataFrame, columns: Sequence[str], alpha: float = 0.05) -> DataFrame:
     """Pearson's r and its two-sided p for every unordered pair ``a`` before ``b``.
 
-    One aggregate computes ``regr_count`` and the centred sums ``regr_sxx``, ``regr_syy``
-    and ``regr_sxy`` for all pairs (pairwise-complete rows); r = sxy / sqrt(sxx·syy) is
-    null for a constant column instead of raising.
+    r = sxy / sqrt(sxx·syy) over pairwise-complete rows is null for a constant column
+    instead of raising.
     """
-    pairs = list(combinations(columns, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = clean_float(df, b), clean_float(df, a)
-        aggs += [
-            F.regr_count(y, x).alias(f"n{i}"),
-            F.regr_sxx(y, x).alias(f"xx{i}"),
-            F.regr_syy(y, x).alias(f"yy{i}"),
-            F.regr_sxy(y, x).alias(f"xy{i}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(f"{a} x {b}").alias("correlation"),
-            F.col(f"n{i}").cast("long").alias("n"),
-            F.try_divide(F.col(f"xy{i}"), F.sqrt(F.col(f"xx{i}") * F.col(f"yy{i}"))).alias("r"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    long = wide.select(F.inline(F.array(*structs)))
+    long = pair_sums(df, list(combinations(columns, 2))).select(
+        F.concat("x", F.lit(" x "), "y").alias("correlation"), "n",
+        F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),
+    )
     r = F.col("r")
     r_ok = r.isNotNull() & ~F.isnan(r)
     p = F.when(r_ok, t_two_sided_p_from_r(r, F.col("n")))

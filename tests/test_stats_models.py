@@ -154,3 +154,20 @@ def test_regression_refuses_missing_values(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 3.0), (4.0, 1.0)], "a double, y double")
     with pytest.raises(PythonException, match="missing"):
         R.fit_linear(df, ["a"], "y")
+
+
+def test_pairs_use_rows_that_have_both_values(spark):
+    rows = [(1.0, 2.0, None), (2.0, None, 5.0), (3.0, 7.0, float("nan")), (4.0, 8.0, 1.0)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    got = {(r["x"], r["y"]): r for r in ST.pair_sums(df, [("x", "y"), ("x", "z"), ("y", "z")]).collect()}
+    assert [got[p]["n"] for p in (("x", "y"), ("x", "z"), ("y", "z"))] == [3, 2, 1]
+    assert math.isclose(got["x", "y"]["sxy"], 29 / 3) and math.isclose(got["x", "z"]["sxy"], -4.0)
+    none = ST.pearson_pairs(df.where("x > 9"), ["x", "y", "z"]).collect()
+    assert [(r["correlation"], r["n"], r["r"]) for r in none] == [("x x y", 0, None), ("x x z", 0, None), ("y x z", 0, None)]
+
+
+def test_quantile_sketches_are_made_once(spark):
+    # The later passes over the values read the brackets instead of sketching again.
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("x"))
+    plan = P.grouped_exact_quantiles(df, ["g"], "x")._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile_approx" not in plan
