@@ -347,3 +347,13 @@ def test_further_links_merge_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6}
     same = {r["node"]: r["root"] for r in merged_components(found, links.limit(0)).collect()}
     assert same == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
+
+
+def test_rows_are_picked_before_a_shuffle(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("int").alias("code"))
+    wanted = spark.range(0, 20_000, 100).select(F.col("id").alias("a"))
+    found = similar_texts._possible(rows, "code", F.col("a"), wanted)
+    got = {r["code"] for r in found.collect()}
+    assert got >= set(range(0, 20_000, 100)) and len(got) < 3000
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
