@@ -25,6 +25,7 @@ from parcelscope.llm import (
     similar_texts,
 )
 from parcelscope.llm.components import connected_components, merged_components
+from parcelscope.llm.storage import written
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 
@@ -311,6 +312,30 @@ def linked_by_brute_force(texts):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_texts_are_compared_once(spark, monkeypatch):
+    """Texts just below the threshold share many signatures, yet none is fetched twice for the same pair."""
+    pairs = []
+
+    def kept(df, name):
+        table = written(df, name)
+        if name == "near_pairs":
+            pairs.extend(tuple(sorted((r["a"], r["b"]))) for r in table.select("a", "b").collect())
+        return table
+
+    monkeypatch.setattr(similar_texts, "written", kept)
+    # Made-up texts: each copy replaces other words of its original.
+    rows = []
+    for original in range(12):
+        words = [f"w{original}x{i}" for i in range(300)]
+        rows.append((len(rows), " ".join(words)))
+        for copy in range(3):
+            changed = {(i * 25 + copy * 8 + original) % 300 for i in range(7)}
+            rows.append((len(rows), " ".join("other" if i in changed else w for i, w in enumerate(words))))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    similar_texts.similarity_components(df, "doc_id", F.col("text")).collect()
+    assert pairs and len(pairs) == len(set(pairs))
+
+
 def test_similar_texts(docs, texts):
     got = similar_texts.similarity_components(docs, "doc_id", F.col("text")).collect()
     assert {r["doc_id"]: (r["size"], r["component"]) for r in got} == linked_by_brute_force(texts)
